@@ -135,8 +135,9 @@ TRIP_ID_SQL = "md5(concat_ws('-', " + ", ".join(
 ) + "))"
 
 
-def fact_sql(staged_sql: str = STAGED_UNION_SQL, extra_filter: str = "TRUE") -> str:
-    """The fact over a staged relation; ``extra_filter`` restricts candidates."""
+def fact_sql(staged_sql: str = STAGED_UNION_SQL, extra_filter: str = "TRUE", order_prefix: str = "") -> str:
+    """The fact over a staged relation; ``extra_filter`` restricts candidates and
+    ``order_prefix`` puts extra sort keys ahead of the survivor order."""
     return f"""
     SELECT
         {TRIP_ID_SQL} AS trip_id,
@@ -166,7 +167,7 @@ def fact_sql(staged_sql: str = STAGED_UNION_SQL, extra_filter: str = "TRUE") ->
                 PARTITION BY pickup_datetime, dropoff_datetime, pu_location_id, do_location_id,
                     vendor_id, taxi_type, CAST(fare_amount AS DECIMAL(38,9)),
                     CAST(total_amount AS DECIMAL(38,9))
-                ORDER BY {_SURVIVOR_ORDER}) AS rn
+                ORDER BY {order_prefix}{_SURVIVOR_ORDER}) AS rn
             FROM ({staged_sql}) s
             WHERE NOT is_invalid_trip AND payment_type IN (1, 2) AND ({extra_filter})
         ) WHERE rn = 1
