@@ -74,10 +74,31 @@ def trip_key_partition() -> list[Column]:
     ]
 
 
+# Staged columns that are pure functions of the trip key or of columns before
+# them in the survivor order: they can never break a tie, so sorting on them
+# only costs comparator work.
+DERIVED_STAGED = frozenset(
+    {
+        "trip_type_desc",
+        "trip_duration_min",
+        "calculated_total",
+        "reporting_gap",
+        "reconciliation_status",
+        "is_invalid_trip",
+        "payment_type_desc",
+        "rate_code_desc",
+        "is_airport_trip",
+    }
+)
+
+
 def survivor_order() -> list[Column]:
     """Copies of one trip are ordered by source file, then every other staged
-    column, ascending with NULLs last; the first one survives."""
-    rest = [n for n in STAGED_NAMES if n not in TRIP_KEY and n != "_source_file"]
+    column, ascending with NULLs last; the first one survives.
+
+    Columns derived from earlier ones are left out: the order is the same.
+    """
+    rest = [n for n in STAGED_NAMES if n not in TRIP_KEY and n != "_source_file" and n not in DERIVED_STAGED]
     return [F.col("_source_file").asc_nulls_last()] + [F.col(n).asc_nulls_last() for n in rest]
 
 
