@@ -53,3 +53,23 @@ SELECT f.taxi_type, f._source_file, count(*) AS full_trips,
     sum(CASE WHEN r.trip_id IS NULL THEN f.total_amount ELSE 0 END) AS lost_revenue
 FROM f LEFT JOIN (SELECT DISTINCT trip_id FROM r) r ON f.trip_id = r.trip_id
 GROUP BY f.taxi_type, f._source_file"""
+
+_MONTHS = "(SELECT strftime(m, '%Y-%m') AS step_month, row_number() OVER (ORDER BY m) - 1 AS step FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-05-01', INTERVAL 1 MONTH)) AS m))"
+
+INCREMENTAL_VS_FULL_BUILD_SQL = f"""WITH months AS {_MONTHS},
+c AS (SELECT s.*, months.step AS _step FROM ({STAGED_UNION_SQL}) s
+      JOIN months ON {_FILE_MONTH} = months.step_month
+      WHERE NOT is_invalid_trip AND payment_type IN (1, 2)),
+marks AS (SELECT _step, max(m) OVER (ORDER BY _step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_before
+          FROM (SELECT _step, max(pickup_datetime) AS m FROM c GROUP BY _step)),
+keys AS (SELECT min(c._step) AS first_step,
+             arg_min(k.mark_before IS NULL OR c.pickup_datetime > k.mark_before, c._step) AS taken
+         FROM c JOIN marks k ON c._step = k._step
+         GROUP BY c.pickup_datetime, c.dropoff_datetime, c.pu_location_id, c.do_location_id, c.vendor_id,
+                  c.taxi_type, CAST(c.fare_amount AS DECIMAL(38,9)), CAST(c.total_amount AS DECIMAL(38,9))),
+per_step AS (SELECT first_step AS step, count(*) AS n_keys, count(*) FILTER (WHERE taken) AS n_taken FROM keys GROUP BY 1),
+cum AS (SELECT months.step_month,
+            CAST(sum(COALESCE(n_taken, 0)) OVER (ORDER BY months.step) AS BIGINT) AS fact_rows,
+            CAST(sum(COALESCE(n_keys, 0)) OVER (ORDER BY months.step) AS BIGINT) AS full_build_rows
+        FROM months LEFT JOIN per_step ON months.step = per_step.step)
+SELECT step_month, fact_rows, full_build_rows, full_build_rows - fact_rows AS missing, CAST(0 AS BIGINT) AS extra FROM cum"""

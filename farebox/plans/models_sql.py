@@ -248,3 +248,13 @@ FROM (
         avg(revenue_per_passenger) AS avg_revenue_per_passenger,
         sum(total_amount) AS gross_revenue
     FROM fct GROUP BY ALL)""")
+
+BUILD_ALL_MODELS_SQL = f"""
+SELECT 'dim_zones' AS model, (SELECT count(*) FROM ({DIM_ZONES_SQL})) AS row_count
+UNION ALL SELECT 'dim_time', (SELECT count(*) FROM ({DIM_TIME_SQL}))
+UNION ALL SELECT 'fct_trips', (SELECT count(*) FROM ({FACT_TRIPS_SQL}))
+UNION ALL SELECT 'mart_zone_demand', (SELECT count(*) FROM ({MART_ZONE_DEMAND_SQL}))
+UNION ALL SELECT 'mart_revenue', (SELECT count(*) FROM ({MART_REVENUE_SQL}))
+UNION ALL SELECT 'mart_driver_performance', (SELECT count(*) FROM ({MART_DRIVER_PERFORMANCE_SQL}))
+UNION ALL SELECT 'mart_demand_patterns', (SELECT count(*) FROM ({MART_DEMAND_PATTERNS_SQL}))
+UNION ALL SELECT 'mart_customer_behavior', (SELECT count(*) FROM ({MART_CUSTOMER_BEHAVIOR_SQL}))"""

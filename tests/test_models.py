@@ -30,3 +30,7 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_build_all_models_counts(spark, sf001):
+    assert_matches_sql(models.build_all_models(spark, sf001), sf001, models_sql.BUILD_ALL_MODELS_SQL)
