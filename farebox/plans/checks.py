@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import quality
-from farebox.plans.models import fact_plan, staged_fleet, staged_union, zones_dimension
+from farebox.plans.models import fact_table, staged_fleet, staged_union, zones_dimension
 from farebox.session import job
 from farebox.sources.tables import FLEETS, GREEN, YELLOW
 
@@ -18,7 +18,7 @@ def quality_report(spark: SparkSession, data_dir: str, layer: str | None = None)
         spark,
         staged_fleet(spark, data_dir, YELLOW),
         staged_fleet(spark, data_dir, GREEN),
-        fact_plan(spark, data_dir),
+        fact_table(spark, data_dir),
         zones_dimension(spark, data_dir),
         layer=layer,
     )
@@ -50,7 +50,7 @@ def staging_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def fct_trip_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids occurring more than once in the fact (none when it is correct)."""
-    return quality.duplicate_ids(fact_plan(spark, data_dir))
+    return quality.duplicate_ids(fact_table(spark, data_dir))
 
 
 ACCEPTED_VALUES = (
@@ -118,7 +118,7 @@ def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         "stg_yellow": staged_fleet(spark, data_dir, YELLOW),
         "stg_green": staged_fleet(spark, data_dir, GREEN),
-        "fct_trips": fact_plan(spark, data_dir),
+        "fct_trips": fact_table(spark, data_dir),
     }
     return accepted_values_report(spark, tables)
 
@@ -162,7 +162,7 @@ def total_reconciles_violations(spark: SparkSession, data_dir: str, exempt=quali
 def positive_revenue_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with non-positive total, distance or duration (none when correct)."""
     return (
-        fact_plan(spark, data_dir)
+        fact_table(spark, data_dir)
         .where(quality.non_positive_revenue())
         .select("trip_id", "total_amount", "trip_distance", "trip_duration_min")
     )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import estimates, zone_graph
-from farebox.plans.models import fact_plan, staged_union, zones_dimension
+from farebox.plans.models import fact_table, staged_union, zones_dimension
 from farebox.session import job
 
 
 @job
 def approx_revenue_per_mile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and p90 of revenue per mile by borough, slot and fleet."""
-    return estimates.approx_quantiles(fact_plan(spark, data_dir))
+    return estimates.approx_quantiles(fact_table(spark, data_dir))
 
 
 @job
@@ -30,4 +30,4 @@ def sampled_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones ranked as destinations by stationary trip flow."""
-    return zone_graph.zone_flow_rank(spark, fact_plan(spark, data_dir))
+    return zone_graph.zone_flow_rank(spark, fact_table(spark, data_dir))

@@ -18,10 +18,14 @@ from farebox.sources import warehouse
 from farebox.sources.tables import (
     FLEETS,
     GREEN,
+    TRIP_TABLES,
     YELLOW,
+    ZONES_TABLE,
+    input_fingerprint,
     new_workspace,
     read_trips,
     read_zones,
+    shared_dir,
 )
 
 
@@ -101,10 +105,48 @@ def write_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     return read_fact(spark, path)
 
 
+def _fact_code_version() -> str:
+    """Hash of the source that defines the fact, so a code change rebuilds it."""
+    import hashlib
+    import inspect
+
+    from farebox import functions as fn_pkg
+    from farebox.functions import codes, fares, keys, ratios, timecols
+    from farebox.operators import joins
+
+    digest = hashlib.sha1()
+    for mod in (facts, staging, dimensions, joins, codes, fares, keys, ratios, timecols, fn_pkg):
+        digest.update(inspect.getsource(mod).encode())
+    return digest.hexdigest()[:12]
+
+
+def published_fact_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the fact built from exactly these input files (and this code) is published."""
+    fp = input_fingerprint(spark, data_dir, [*TRIP_TABLES.values(), ZONES_TABLE])
+    return f"{shared_dir(spark)}/farebox/fct_trips-{fp}-{_fact_code_version()}"
+
+
 @job
 def build_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full build of the fact, written partitioned by pickup month, read back."""
-    return write_fact(spark, fact_plan(spark, data_dir), new_workspace(spark, "fct_trips"))
+    """Full build of the fact, written partitioned by pickup month, read back.
+
+    The table is published under a fingerprint of its input files, so the
+    marts, checks and reports over the same inputs read it instead of
+    rebuilding it.
+    """
+    return write_fact(spark, fact_plan(spark, data_dir), published_fact_path(spark, data_dir))
+
+
+def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published fact for these inputs, building and publishing it when absent.
+
+    A build that stopped before its commit leaves no ``_SUCCESS`` marker and
+    is redone.
+    """
+    path = published_fact_path(spark, data_dir)
+    if warehouse.table_exists(spark, f"{path}/_SUCCESS"):
+        return read_fact(spark, path)
+    return write_fact(spark, fact_plan(spark, data_dir), path)
 
 
 # ------------------------------------------------------------------ marts
@@ -114,11 +156,11 @@ def _mart_job(name: str):
 
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         path = new_workspace(spark, name)
-        warehouse.publish_table(build(fact_plan(spark, data_dir)), path)
+        warehouse.publish_table(build(fact_table(spark, data_dir)), path)
         return warehouse.read_published(spark, path)
 
     run.__name__ = name
-    run.__doc__ = f"Rewrite ``{name}`` in full from the fact and return it read back."
+    run.__doc__ = f"Rewrite ``{name}`` in full from the published fact and return it read back."
     return job(run)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import audits, marts, reports
 from farebox.operators.staging import FLEET_SPECS
-from farebox.plans.models import fact_plan, staged_union
+from farebox.plans.models import fact_table, staged_union
 from farebox.session import job
 from farebox.sources.tables import FLEETS, read_trips, read_zones
 
@@ -18,63 +18,63 @@ from farebox.sources.tables import FLEETS, read_trips, read_zones
 @job
 def report_north_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per mile by pickup borough and time slot, both fleets together."""
-    return reports.report_north_star(marts.mart_zone_demand(fact_plan(spark, data_dir)))
+    return reports.report_north_star(marts.mart_zone_demand(fact_table(spark, data_dir)))
 
 
 @job
 def report_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue by rate type and fleet with the airport premium."""
-    fct = fact_plan(spark, data_dir)
+    fct = fact_table(spark, data_dir)
     return reports.report_revenue(marts.mart_revenue(fct), fct)
 
 
 @job
 def report_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by weekday and by hour, both fleets together, each ranked."""
-    return reports.report_demand(marts.mart_demand_patterns(fact_plan(spark, data_dir)))
+    return reports.report_demand(marts.mart_demand_patterns(fact_table(spark, data_dir)))
 
 
 @job
 def report_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trip duration and trips by pickup zone and hour."""
-    return reports.report_operations(marts.mart_driver_performance(fact_plan(spark, data_dir)))
+    return reports.report_operations(marts.mart_driver_performance(fact_table(spark, data_dir)))
 
 
 @job
 def report_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash and card split, card tip rate and revenue per passenger by fleet."""
-    fct = fact_plan(spark, data_dir)
+    fct = fact_table(spark, data_dir)
     return reports.report_customers(marts.mart_customer_behavior(fct), fct)
 
 
 @job
 def top_demand_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest weekday-hour-fleet slots, with ties."""
-    return reports.top_demand_slots(marts.mart_demand_patterns(fact_plan(spark, data_dir)))
+    return reports.top_demand_slots(marts.mart_demand_patterns(fact_table(spark, data_dir)))
 
 
 @job
 def top_routes_by_revenue_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fleet, the 20 best-earning routes per mile among routes with 50+ trips."""
-    return reports.top_routes_by_revenue_per_mile(fact_plan(spark, data_dir))
+    return reports.top_routes_by_revenue_per_mile(fact_table(spark, data_dir))
 
 
 @job
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per pickup month and fleet with month-over-month change."""
-    return reports.monthly_revenue_trend(marts.mart_revenue(fact_plan(spark, data_dir)))
+    return reports.monthly_revenue_trend(marts.mart_revenue(fact_table(spark, data_dir)))
 
 
 @job
 def borough_only_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship mart rolled up to pickup borough, for analysts without zone access."""
-    return reports.borough_zone_demand(marts.mart_zone_demand(fact_plan(spark, data_dir)))
+    return reports.borough_zone_demand(marts.mart_zone_demand(fact_table(spark, data_dir)))
 
 
 @job
 def hashed_location_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact export with zone ids replaced by their SHA-256 hex digests."""
-    return reports.hashed_location_trips(fact_plan(spark, data_dir))
+    return reports.hashed_location_trips(fact_table(spark, data_dir))
 
 
 @job
@@ -98,13 +98,13 @@ def duplicate_submission_report(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def raw_to_fact_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row funnel from raw to fact per fleet and file month."""
-    return audits.raw_to_fact_funnel(staged_union(spark, data_dir), fact_plan(spark, data_dir))
+    return audits.raw_to_fact_funnel(staged_union(spark, data_dir), fact_table(spark, data_dir))
 
 
 @job
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-vendor quality and revenue scorecard."""
-    return audits.vendor_scorecard(staged_union(spark, data_dir), fact_plan(spark, data_dir))
+    return audits.vendor_scorecard(staged_union(spark, data_dir), fact_table(spark, data_dir))
 
 
 @job
@@ -125,5 +125,5 @@ def zone_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def mart_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do every mart's trips and revenue add up to the fact's?"""
-    fct = fact_plan(spark, data_dir)
+    fct = fact_table(spark, data_dir)
     return audits.mart_totals_consistency(spark, fct, {n: build(fct) for n, build in marts.MARTS.items()})

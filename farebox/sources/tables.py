@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,3 +54,26 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job's tables."""
     return f"{shared_dir(spark)}/farebox/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names) -> str:
+    """Hash of the listed tables' files (path, size, modification time).
+
+    Changes whenever any input file is added, removed or rewritten, so a table
+    derived from these inputs can be reused while the fingerprint holds.
+    Only file metadata is listed; no rows are read.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in sorted(names):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{name}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]

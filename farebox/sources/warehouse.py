@@ -52,11 +52,23 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_month_partitioned(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """Read a month-partitioned table; ``pickup_month`` stays a string column."""
-    df = spark.read.option("basePath", path).parquet(path)
-    if MONTH_COL in df.columns:
-        df = df.withColumn(MONTH_COL, F.col(MONTH_COL).cast("string"))
-    if columns is not None:
-        df = df.select(*columns)
-    return df
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_values(spark: SparkSession, path: str, col: str = MONTH_COL) -> list[str]:
+    """Non-NULL values of a table's first partition level, from directory names.
+
+    Lists one directory level of metadata; reads no rows.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{col}="
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):] != HIVE_NULL:
+            out.append(name[len(prefix):])
+    return out
