@@ -18,12 +18,29 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def skip_map_side_window_limit(spark: SparkSession) -> None:
+    """Turn off the map-side ``WindowGroupLimit`` Spark adds before a
+    ``row_number() == 1`` shuffle.
+
+    For trip dedup it sorts every input partition to drop the 1-2% of rows
+    that are repeats, before a shuffle that has to sort them again anyway;
+    without it the dedup costs one sort, on the reduce side.
+    """
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Session options every job relies on: UTC, and no map-side window limit."""
+    use_utc(spark)
+    skip_map_side_window_limit(spark)
+
+
 def job(fn):
-    """Mark a ``(spark, data_dir, ...)`` function as a job: pins UTC first."""
+    """Mark a ``(spark, data_dir, ...)`` function as a job: prepares the session first."""
 
     @functools.wraps(fn)
     def run(spark: SparkSession, data_dir: str, *args, **kwargs):
-        use_utc(spark)
+        prepare_session(spark)
         return fn(spark, data_dir, *args, **kwargs)
 
     return run
