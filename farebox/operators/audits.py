@@ -1,9 +1,9 @@
 """Audits of staging, dedup and the fact: where rows go and why.
 
 Each audit is one or two partial aggregations.  The duplicate audits group by
-the full staged row and then by the trip key; the rows are first hash
-partitioned on the trip key, and since the key is a subset of the full row,
-both groupings reuse that one shuffle.
+the full staged row and then by the trip key; both groupings combine rows
+map-side before their shuffle, so a trip submitted a huge number of times
+reaches the reducers as a handful of partial counts, not as raw rows.
 """
 
 from __future__ import annotations
@@ -76,7 +76,6 @@ def _key_copies(candidates: DataFrame, extra_keys=()) -> DataFrame:
     """
     keyed = candidates.select(*STAGED_NAMES, *[c.alias(f"_k{i}") for i, c in enumerate(trip_key_partition())])
     kcols = [f"_k{i}" for i in range(len(TRIP_KEY))]
-    keyed = keyed.repartition(*kcols)
     full = keyed.groupBy(*kcols, *STAGED_NAMES).agg(F.count(F.lit(1)).alias("_n"))
     return full.groupBy(*kcols, "taxi_type", "vendor_id", *extra_keys).agg(
         F.sum("_n").alias("copies"),

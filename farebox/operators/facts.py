@@ -4,9 +4,10 @@ Valid card and cash trips of both fleets, one row per trip key, enriched with
 pickup and dropoff zones, hourly time attributes and unit revenue.
 
 Plan shape: the revenue filter is pushed into the scans; dedup is the only
-shuffle (hash partitioned on the trip key, which has near-unique cardinality,
-so the hot pickup zone cannot skew it); the zone dimension is broadcast after
-a size check.  Time attributes are a pure function of the pickup hour and the
+shuffle (hash partitioned on the trip key, so the hot pickup zone cannot skew
+it, and Spark's map-side window limit keeps one row per key and input
+partition, so neither can a key with masses of repeated submissions); the
+zone dimension is broadcast after a size check.  Time attributes are a pure function of the pickup hour and the
 time dimension holds every staged hour, so they are computed inline instead of
 joining the dimension: same values, no join.
 """

@@ -18,21 +18,14 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def skip_map_side_window_limit(spark: SparkSession) -> None:
-    """Turn off the map-side ``WindowGroupLimit`` Spark adds before a
-    ``row_number() == 1`` shuffle.
+def prepare_session(spark: SparkSession) -> None:
+    """Session options every job relies on (UTC).
 
-    For trip dedup it sorts every input partition to drop the 1-2% of rows
-    that are repeats, before a shuffle that has to sort them again anyway;
-    without it the dedup costs one sort, on the reduce side.
+    Spark's map-side ``WindowGroupLimit`` stays on: before the dedup shuffle
+    it keeps one row per trip key and input partition, so a key with a huge
+    number of repeated submissions cannot pile its rows onto one task.
     """
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
-
-
-def prepare_session(spark: SparkSession) -> None:
-    """Session options every job relies on: UTC, and no map-side window limit."""
     use_utc(spark)
-    skip_map_side_window_limit(spark)
 
 
 def job(fn):
