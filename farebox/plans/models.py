@@ -191,30 +191,46 @@ MODEL_ORDER = (
 )
 
 
+def _run_all(tasks: dict) -> dict:
+    """Run independent Spark actions concurrently; re-raise the first failure."""
+    import concurrent.futures as cf
+
+    with cf.ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 @job
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage, then write both dimensions, the fact and the five marts in order.
+    """Stage, then write both dimensions and the fact, then the five marts.
 
-    Marts read only the written fact.  A failing model raises, so nothing
-    downstream of it is written.  Returns one row per model with its rows.
+    Models of one stage are independent and run as concurrent Spark jobs;
+    marts start only once the fact is written and read only the written
+    fact.  A failing model raises, so nothing downstream of it is written.
+    Returns one row per model with its row count.
     """
     root = new_workspace(spark, "models")
     staged = staged_union(spark, data_dir)
-    zones_path, time_path, fact_path = f"{root}/dim_zones", f"{root}/dim_time", f"{root}/fct_trips"
-
-    warehouse.publish_table(zones_dimension(spark, data_dir), zones_path)
-    zones = warehouse.read_published(spark, zones_path)
-    warehouse.publish_table(dimensions.dim_time(staged), time_path)
-    fact = write_fact(spark, facts.fact_trips(staged, zones), fact_path)
-
-    counts = {
-        "dim_zones": zones.count(),
-        "dim_time": warehouse.read_published(spark, time_path).count(),
-        "fct_trips": fact.count(),
-    }
-    for name, build in marts.MARTS.items():
-        path = f"{root}/{name}"
-        warehouse.publish_table(build(fact), path)
-        counts[name] = warehouse.read_published(spark, path).count()
+    paths = {name: f"{root}/{name}" for name in MODEL_ORDER}
+
+    def publish(name: str, df: DataFrame):
+        def run() -> int:
+            warehouse.publish_table(df, paths[name])
+            return warehouse.read_published(spark, paths[name]).count()
+
+        return run
+
+    def publish_fact() -> int:
+        return write_fact(spark, facts.fact_trips(staged, zones_dimension(spark, data_dir)), paths["fct_trips"]).count()
+
+    counts = _run_all(
+        {
+            "dim_zones": publish("dim_zones", zones_dimension(spark, data_dir)),
+            "dim_time": publish("dim_time", dimensions.dim_time(staged)),
+            "fct_trips": publish_fact,
+        }
+    )
+    fact = read_fact(spark, paths["fct_trips"])
+    counts.update(_run_all({name: publish(name, build(fact)) for name, build in marts.MARTS.items()}))
     rows = [(m, int(counts[m])) for m in MODEL_ORDER]
     return spark.createDataFrame(rows, "model string, row_count bigint")
