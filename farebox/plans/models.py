@@ -210,7 +210,9 @@ def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per model with its row count.
     """
     root = new_workspace(spark, "models")
-    staged = staged_union(spark, data_dir)
+    for fleet in FLEETS:
+        warehouse.publish_view(staged_fleet(spark, data_dir, fleet), f"stg_{fleet}_tripdata")
+    staged = warehouse.publish_view(staged_union(spark, data_dir), "int_trips_unioned")
     paths = {name: f"{root}/{name}" for name in MODEL_ORDER}
 
     def publish(name: str, df: DataFrame):

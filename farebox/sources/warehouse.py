@@ -16,6 +16,12 @@ from farebox.functions.timecols import month_text
 MONTH_COL = "pickup_month"
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a lazily computed relation by name (staging, the union), storing nothing."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def publish_table(df: DataFrame, path: str) -> None:
     """Rewrite a whole table (dimensions and marts)."""
     df.write.mode("overwrite").parquet(path)
