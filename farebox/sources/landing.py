@@ -9,7 +9,9 @@ landed_at, column_names, column_types``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import bounded_broadcast
@@ -63,3 +65,26 @@ def pending_files(manifest: DataFrame, raw_by_fleet: dict[str, DataFrame]) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("file_name", "taxi_type", "landed_at")
+
+
+def scan_period_range(
+    spark: SparkSession, landing_root: str, fleet: str, start: str = DEFAULT_START, end: str | None = None
+) -> list[str]:
+    """Names of the fleet's landed monthly files for months in ``[start, end]``,
+    in month order, taken from a listing of the landing folder.
+
+    Only files that actually landed are returned, so a month not yet published
+    is skipped rather than failing the load.  Lists directory metadata only.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{landing_root.rstrip('/')}/{fleet}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    pattern = re.compile(rf"^{re.escape(fleet)}_tripdata_(\d{{4}}-\d{{2}})\.parquet$")
+    found = []
+    for st in fs.listStatus(folder):
+        m = pattern.match(st.getPath().getName())
+        if m and m.group(1) >= start and (end is None or m.group(1) <= end):
+            found.append((m.group(1), st.getPath().getName()))
+    return [name for _, name in sorted(found)]

@@ -110,6 +110,15 @@ def ingest_trips(
     return loaded
 
 
+def ingest_period(
+    spark: SparkSession, landing_root: str, fleet: str, raw_path: str, start: str = "2024-01", end: str | None = None
+) -> list[str]:
+    """The whole load for a month range: list the landed files, skip loaded ones, load the rest."""
+    from farebox.sources.landing import scan_period_range
+
+    return ingest_trips(spark, landing_root, fleet, raw_path, scan_period_range(spark, landing_root, fleet, start, end))
+
+
 def _load_batch(spark: SparkSession, landing_root: str, fleet: str, raw_path: str, batch: list[str]) -> None:
     paths = {name: landed_path(landing_root, fleet, name) for name in batch}
     # footer schemas only: no rows are read here

@@ -76,3 +76,18 @@ def test_stopped_load_is_redone_without_doubling(spark, tmp_path):
             os.remove(os.path.join(log, f))
     assert raw.ingest_trips(spark, root, "yellow", raw_path, [name]) == [name]
     assert raw.read_raw(spark, raw_path).where(F.col("_source_file") == name).count() == 2
+
+
+def test_period_scan_lists_only_landed_months_in_range(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    for month in ("2024-01", "2024-02", "2024-04", "2025-07"):
+        _land(spark, root, f"yellow_tripdata_{month}.parquet", [(1, dt.datetime(2024, 1, 1), 1.0)],
+              "VendorID bigint, tpep_pickup_datetime timestamp_ntz, fare_amount double")
+    from farebox.sources.landing import scan_period_range
+
+    names = scan_period_range(spark, root, "yellow", "2024-01", "2025-06")
+    assert names == ["yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-02.parquet",
+                     "yellow_tripdata_2024-04.parquet"]
+    raw_path = str(tmp_path / "raw")
+    assert raw.ingest_period(spark, root, "yellow", raw_path, "2024-01", "2025-06") == names
+    assert raw.ingest_period(spark, root, "yellow", raw_path, "2024-01", "2025-06") == []
