@@ -173,3 +173,20 @@ def test_trip_type_accepted_values_is_a_warning(spark, zones):
     checks = {c.name: c for c in quality.staging_checks("green")}
     assert checks["accepted_values_trip_type"].severity == "warn"
     assert one(green.agg(F.count_if(checks["accepted_values_trip_type"].violation).alias("n"))).n == 1
+
+
+def test_hot_key_and_hot_zone_keep_whole_results(spark, zones):
+    # made-up skew: one trip repeated 3,000 times across many partitions, 1,000 other trips in one zone
+    copies = [{"passenger_count": 1 + i % 3} for i in range(3000)]
+    others = []
+    for i in range(1000):
+        start = dt.datetime(2025, 1, 7, 9, 0) + dt.timedelta(seconds=i)
+        others.append({"tpep_pickup_datetime": start, "tpep_dropoff_datetime": start + dt.timedelta(minutes=12),
+                       "PULocationID": 170})
+    staged = yellow(spark, *copies, *others).repartition(16)
+    fact = facts.fact_trips(staged, zones)
+    assert fact.count() == 1001
+    hot = one(fact.where(F.col("pickup_datetime") == BASE["tpep_pickup_datetime"]))
+    assert hot.passenger_count == 1
+    zone = one(marts.mart_zone_demand(fact).where(F.col("pu_zone") == "Zone 170"))
+    assert zone.total_trips == 1000
