@@ -14,7 +14,7 @@ from farebox.functions.fares import (
     reconciliation_status,
     reporting_gap,
 )
-from farebox.functions.keys import hash_sensitive_field, surrogate_key, trip_key_columns
+from farebox.functions.keys import hash_sensitive_field, surrogate_key
 from farebox.functions.ratios import revenue_per
 from farebox.functions.timecols import (
     classify_time_of_day,
@@ -37,5 +37,4 @@ __all__ = [
     "revenue_per",
     "surrogate_key",
     "trip_duration_min",
-    "trip_key_columns",
 ]

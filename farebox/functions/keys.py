@@ -26,17 +26,6 @@ NULL_SENTINEL = "__null__"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def trip_key_columns() -> list[Column]:
-    """Key expressions for grouping or partitioning by trip."""
-    out = []
-    for name in TRIP_KEY:
-        c = F.col(name)
-        if name in KEY_AMOUNTS:
-            c = c.cast(KEY_DECIMAL)
-        out.append(c.alias(name if name not in KEY_AMOUNTS else f"_key_{name}"))
-    return out
-
-
 def _as_text(name: str, dtype) -> Column:
     c = F.col(name)
     if name in KEY_AMOUNTS:
