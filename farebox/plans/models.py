@@ -120,33 +120,50 @@ def _fact_code_version() -> str:
     return digest.hexdigest()[:12]
 
 
-def published_fact_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the fact built from exactly these input files (and this code) is published."""
+def published_fact_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder holding the fact builds for exactly these input files and this code."""
     fp = input_fingerprint(spark, data_dir, [*TRIP_TABLES.values(), ZONES_TABLE])
-    return f"{shared_dir(spark)}/farebox/fct_trips-{fp}-{_fact_code_version()}"
+    return f"{shared_dir(spark)}/farebox/published/fct_trips-{fp}-{_fact_code_version()}"
+
+
+def _latest_complete_build(spark: SparkSession, root: str) -> str | None:
+    """Newest build folder under ``root`` whose write committed (has ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return None
+    builds = []
+    for st in fs.listStatus(hroot):
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            builds.append((st.getModificationTime(), st.getPath().toString()))
+    return max(builds)[1] if builds else None
 
 
 @job
 def build_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of the fact, written partitioned by pickup month, read back.
 
-    The table is published under a fingerprint of its input files, so the
-    marts, checks and reports over the same inputs read it instead of
-    rebuilding it.
+    Each build goes to a new folder under a fingerprint of its input files, so
+    the marts, checks and reports over the same inputs can read it instead of
+    rebuilding it, and readers of an earlier build keep their files.
     """
-    return write_fact(spark, fact_plan(spark, data_dir), published_fact_path(spark, data_dir))
+    import uuid
+
+    path = f"{published_fact_root(spark, data_dir)}/build-{uuid.uuid4().hex[:12]}"
+    return write_fact(spark, fact_plan(spark, data_dir), path)
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact for these inputs, building and publishing it when absent.
+    """The newest published fact for these inputs, building one when none exists.
 
-    A build that stopped before its commit leaves no ``_SUCCESS`` marker and
-    is redone.
+    A build that stopped before its commit has no ``_SUCCESS`` marker and is
+    never read.
     """
-    path = published_fact_path(spark, data_dir)
-    if warehouse.table_exists(spark, f"{path}/_SUCCESS"):
+    path = _latest_complete_build(spark, published_fact_root(spark, data_dir))
+    if path is not None:
         return read_fact(spark, path)
-    return write_fact(spark, fact_plan(spark, data_dir), path)
+    return build_fct_trips(spark, data_dir)
 
 
 # ------------------------------------------------------------------ marts

@@ -34,3 +34,15 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
 
 def test_build_all_models_counts(spark, sf001):
     assert_matches_sql(models.build_all_models(spark, sf001), sf001, models_sql.BUILD_ALL_MODELS_SQL)
+
+
+def test_published_fact_is_reused_and_uncommitted_builds_are_ignored(spark, sf001):
+    first = models.build_fct_trips(spark, sf001)
+    root = models.published_fact_root(spark, sf001)
+    latest = models._latest_complete_build(spark, root)
+    build = latest.rstrip("/").rsplit("/", 1)[-1]
+    assert f"/{build}/" in first.inputFiles()[0]
+    # a stopped build: a folder without the commit marker
+    spark.range(1).write.parquet(f"{root}/build-stopped/pickup_month=2024-01")
+    assert models._latest_complete_build(spark, root) == latest
+    assert f"/{build}/" in models.fact_table(spark, sf001).inputFiles()[0]
