@@ -7,6 +7,11 @@ fresh folder in the shared workspace and return the table read back.
 
 from __future__ import annotations
 
+import concurrent.futures as cf
+import hashlib
+import inspect
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -107,9 +112,6 @@ def write_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
 
 def _fact_code_version() -> str:
     """Hash of the source that defines the fact, so a code change rebuilds it."""
-    import hashlib
-    import inspect
-
     from farebox import functions as fn_pkg
     from farebox.functions import codes, fares, keys, ratios, timecols
     from farebox.operators import joins
@@ -148,8 +150,6 @@ def build_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     the marts, checks and reports over the same inputs can read it instead of
     rebuilding it, and readers of an earlier build keep their files.
     """
-    import uuid
-
     path = f"{published_fact_root(spark, data_dir)}/build-{uuid.uuid4().hex[:12]}"
     return write_fact(spark, fact_plan(spark, data_dir), path)
 
@@ -210,8 +210,6 @@ MODEL_ORDER = (
 
 def _run_all(tasks: dict) -> dict:
     """Run independent Spark actions concurrently; re-raise the first failure."""
-    import concurrent.futures as cf
-
     with cf.ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         return {name: f.result() for name, f in futures.items()}

@@ -91,3 +91,21 @@ def test_period_scan_lists_only_landed_months_in_range(spark, tmp_path):
     raw_path = str(tmp_path / "raw")
     assert raw.ingest_period(spark, root, "yellow", raw_path, "2024-01", "2025-06") == names
     assert raw.ingest_period(spark, root, "yellow", raw_path, "2024-01", "2025-06") == []
+
+
+def test_newer_file_first_still_gives_null_fee_in_raw_and_zero_in_staging(spark, tmp_path):
+    from farebox.operators.staging import stage_yellow
+
+    root = str(tmp_path / "landing")
+    new, old = "yellow_tripdata_2025-01.parquet", "yellow_tripdata_2024-12.parquet"
+    _land(spark, root, new, [(1, dt.datetime(2025, 1, 2), 5.0, 0.75)],
+          "VendorID bigint, tpep_pickup_datetime timestamp_ntz, fare_amount double, cbd_congestion_fee double")
+    _land(spark, root, old, [(1, dt.datetime(2024, 12, 2), 5.0)],
+          "VendorID bigint, tpep_pickup_datetime timestamp_ntz, fare_amount double")
+    raw_path = str(tmp_path / "raw")
+    raw.ingest_trips(spark, root, "yellow", raw_path, [new, old])
+    table = raw.read_raw(spark, raw_path)
+    fees = {r._source_file: r.cbd_congestion_fee for r in table.select("_source_file", "cbd_congestion_fee").collect()}
+    assert fees == {new: 0.75, old: None}
+    staged = {r._source_file: r.cbd_congestion_fee for r in stage_yellow(table).select("_source_file", "cbd_congestion_fee").collect()}
+    assert staged == {new: 0.75, old: 0.0}
