@@ -14,7 +14,7 @@ _FILE_MONTH = "regexp_extract(_source_file, '(\\d{4}-\\d{2})', 1)"
 
 _LANDED = f"""(
     SELECT s.*, l.step AS _step FROM ({STAGED_UNION_SQL}) s
-    JOIN (SELECT file_name, row_number() OVER (ORDER BY landed_at, file_name) - 1 AS step
+    JOIN (SELECT file_name, row_number() OVER (ORDER BY landed_at NULLS LAST, file_name) - 1 AS step
           FROM landing_files WHERE published) l ON s._source_file = l.file_name)"""
 
 _MARKED = f"""(

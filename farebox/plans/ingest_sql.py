@@ -11,11 +11,11 @@ _COLS = """cols AS (
                          unnest(column_names) AS column_name, unnest(column_types) AS column_type) u
     WHERE published),
 firsts AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY taxi_type, k ORDER BY landed_at, file_name, pos) AS r FROM cols)
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY taxi_type, k ORDER BY landed_at NULLS LAST, file_name, pos) AS r FROM cols)
     WHERE r = 1),
 target AS (
     SELECT taxi_type, k, column_name, column_type, file_name AS first_file,
-        CAST(row_number() OVER (PARTITION BY taxi_type ORDER BY landed_at, file_name, pos) AS BIGINT) AS ordinal
+        CAST(row_number() OVER (PARTITION BY taxi_type ORDER BY landed_at NULLS LAST, file_name, pos) AS BIGINT) AS ordinal
     FROM firsts)"""
 
 RAW_SCHEMA_EVOLUTION_SQL = f"""WITH {_COLS}

@@ -70,7 +70,7 @@ def start_landing_ingest(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # a handful of notifications per batch, never trip rows
-        rows = batch.orderBy("landed_at", "file_name").collect()
+        rows = batch.orderBy(F.col("landed_at").asc_nulls_last(), "file_name").collect()
         for fleet in FLEETS:
             names = [r.file_name for r in rows if r.taxi_type == fleet]
             if names:

@@ -25,6 +25,11 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_with_unknown_landing_times(spark, odd_dir, name, job, sql):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
 def test_yellow_default_range_has_17_files(spark, sf001):
     assert ingest.select_period_files(spark, sf001).count() == 17
 
