@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from farebox.plans import models, models_sql
@@ -43,6 +45,6 @@ def test_published_fact_is_reused_and_uncommitted_builds_are_ignored(spark, sf00
     build = latest.rstrip("/").rsplit("/", 1)[-1]
     assert f"/{build}/" in first.inputFiles()[0]
     # a stopped build: a folder without the commit marker
-    spark.range(1).write.parquet(f"{root}/build-stopped/pickup_month=2024-01")
+    spark.range(1).write.parquet(f"{root}/build-stopped-{uuid.uuid4().hex[:8]}/pickup_month=2024-01")
     assert models._latest_complete_build(spark, root) == latest
     assert f"/{build}/" in models.fact_table(spark, sf001).inputFiles()[0]
