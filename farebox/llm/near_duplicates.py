@@ -193,7 +193,7 @@ def _blocks(sets: DataFrame, name: str) -> DataFrame:
     return dealt.groupBy("hub", "block").agg(F.collect_list(F.struct("set_id", "shingles")).alias(name)).drop("block")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs ``(a, b)`` with ``similar``, decided on full sets."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -226,8 +226,8 @@ def similar_sets(documents: DataFrame, sketches: DataFrame, words: int, percent:
     sets = stored(texts.mapInArrow(_sets(words), "set_id binary, shingles array<long>").dropDuplicates(["set_id"]), "sets")
 
     with_hub = groups.where("hub != set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
-    tested = stored(_confirmed(alike, sets, percent).where("similar").drop("similar"), "links")
-    starred = stored(_confirmed(with_hub, sets, percent), "links")
+    tested = stored(confirmed(alike, sets, percent).where("similar").drop("similar"), "links")
+    starred = stored(confirmed(with_hub, sets, percent), "links")
     loose = starred.where("NOT similar").select(F.col("a").alias("hub"), F.col("b").alias("set_id")).join(sets, "set_id")
     rest = groups.join(loose.select("hub").distinct(), "hub", "left_semi").join(sets, "set_id")
     blocks = _blocks(loose, "loose").join(_blocks(rest, "members"), "hub").select("loose", "members")
