@@ -190,7 +190,7 @@ def _blocks(sets: DataFrame, name: str) -> DataFrame:
     """Sets of each group in blocks of about ``BLOCK_SHINGLES``."""
     sizes = sets.groupBy("hub").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
     dealt = sets.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-    return dealt.groupBy("hub", "block").agg(F.collect_list(F.struct("set_id", "shingles")).alias(name)).drop("block")
+    return dealt.groupBy("hub", "block", "blocks").agg(F.collect_list(F.struct("set_id", "shingles")).alias(name))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -230,7 +230,11 @@ def similar_sets(documents: DataFrame, sketches: DataFrame, words: int, percent:
     starred = stored(confirmed(with_hub, sets, percent), "links")
     loose = starred.where("NOT similar").select(F.col("a").alias("hub"), F.col("b").alias("set_id")).join(sets, "set_id")
     rest = groups.join(loose.select("hub").distinct(), "hub", "left_semi").join(sets, "set_id")
-    blocks = _blocks(loose, "loose").join(_blocks(rest, "members"), "hub").select("loose", "members")
+    # Each block of the group goes to every block of loose classes, which spreads a large group over many tasks.
+    ours = _blocks(loose, "loose")
+    counts = ours.groupBy("hub").agg(F.max("blocks").alias("n"))
+    theirs = _blocks(rest, "members").join(counts, "hub").select("hub", "members", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"))
+    blocks = ours.join(theirs, ["hub", "block"]).select("loose", "members").repartition(F.xxhash64("loose.set_id", "members.set_id"))
     compared = blocks.mapInArrow(_block_links(percent), "a binary, b binary")
     return tested.unionByName(starred.where("similar").drop("similar")).unionByName(compared)
 

@@ -60,9 +60,10 @@ class FactorizationMachine:
         self.weight, self.vector = np.zeros(n), rng.normal(0, 0.01, (n, self.factors))
         numbers, offsets = self._kept(terms, offsets)
         seen = [np.full(n, 1e-3), np.full((n, self.factors), 1e-3)]
+        rows = min(max(len(labels) // 64, 16), 256)
         for _ in range(epochs):
             order = rng.permutation(len(labels))
-            for batch in np.array_split(order, -(-len(labels) // 256)) if len(labels) else ():
+            for batch in np.array_split(order, -(-len(labels) // rows)) if len(labels) else ():
                 counts = offsets[batch + 1] - offsets[batch]
                 own = np.concatenate([[0], np.cumsum(counts)])
                 at = numbers[np.repeat(offsets[batch] - own[:-1], counts) + np.arange(own[-1])]
