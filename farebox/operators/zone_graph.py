@@ -89,6 +89,8 @@ def zone_flow_rank(
         scores = new
         if delta <= tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still moved by {delta} after {MAX_ITERATIONS} iterations; lower the damping or raise the tolerance")
     trans.unpersist()
     ranked = spark.createDataFrame(list(scores.items()), "location_id bigint, score double")
     return ranked.withColumn("flow_rank", F.rank().over(Window.orderBy(F.col("score").desc())).cast("bigint"))

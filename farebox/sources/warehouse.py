@@ -40,17 +40,6 @@ def write_month_partitioned(df: DataFrame, path: str, ts_col: str = "pickup_date
     with_pickup_month(df, ts_col).write.mode("overwrite").partitionBy(MONTH_COL).parquet(path)
 
 
-def overwrite_months(df: DataFrame, path: str, ts_col: str = "pickup_datetime") -> None:
-    """Replace only the month partitions that ``df`` has rows for."""
-    (
-        with_pickup_month(df, ts_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COL)
-        .parquet(path)
-    )
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -58,6 +47,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """An empty folder, used as a mark that outlives the session."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders in ``path``, oldest first; none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [x for x in fs.listStatus(hpath) if x.isDirectory()] if fs.exists(hpath) else []
+    return [x.getPath().toString() for x in sorted(found, key=lambda x: x.getModificationTime())]
+
+
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
