@@ -50,9 +50,10 @@ def _cell(n: Column, digest: Column, check: Column) -> Column:
 
 def _toggle(table: Column, digest: Column, sign: Column, cells: Column) -> Column:
     """The table with one digest added or, with ``sign`` -1, taken out."""
-    own = F.array(*_cells(digest, cells))
     change = lambda c: _cell(c["n"] + sign, c["digest"].bitwiseXOR(digest), c["check"].bitwiseXOR(_check(digest)))
-    return F.transform(table, lambda c, at: F.when(F.array_contains(own, at), change(c)).otherwise(c))
+    toggled = lambda own: F.transform(table, lambda c, at: F.when(F.array_contains(own, at), change(c)).otherwise(c))
+    # A list of one keeps the digest's cells from being worked out again for every cell.
+    return F.get(F.transform(F.array(F.array(*_cells(digest, cells))), toggled), F.lit(0))
 
 
 def _empty(cells: Column) -> Column:
