@@ -9,7 +9,6 @@ byte-for-byte untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.functions.timecols import month_text
 
