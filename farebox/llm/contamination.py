@@ -23,8 +23,10 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from farebox.llm.words import ALPHANUMERIC, find_words, gram_hashes, text_slices
 from farebox.sources.tables import new_workspace, read_table
@@ -91,38 +93,60 @@ def _index_blocks(benchmark: DataFrame, window: int, block_bytes: int):
         yield WindowIndex([tuple(r) for r in block.collect()], window)
 
 
-def _scanner(index, text: str, judge):
-    """A ``mapInArrow`` function: ``judge(batch, words per slice, hit marks, items)`` makes each slice's rows."""
-
-    def scan(batches):
-        for batch in batches:
-            for at, to, data, rows in text_slices(batch.column(text)):
-                words = find_words(data, rows, ALPHANUMERIC)
-                yield judge(batch.slice(at, to - at), words, *index.value.scan(words))
+def _hits(index):
+    """Hit words as ``[start, end, start, end, ...]`` and item ids, joined to what earlier blocks found."""
 
-    return scan
+    def hits(batches):
+        for whole in batches:
+            for at, to, data, rows in text_slices(whole.column("row").field("text")):
+                batch, words = whole.slice(at, to - at), find_words(data, rows, ALPHANUMERIC)
+                hit, items = index.value.scan(words)
+                spans = []
+                for first, end in zip(words.first[:-1], words.first[1:]):
+                    spans.append(np.flatnonzero(np.diff(np.concatenate([[False], hit[first:end], [False]]).astype(np.int8))).tolist())
+                if "spans" in batch.schema.names:
+                    spans = [a + b for a, b in zip(batch.column("spans").to_pylist(), spans)]
+                    items = [a.union(b) for a, b in zip(items, batch.column("items").to_pylist())]
+                columns = [batch.column("row"), pa.array(words.counts, pa.int64())]
+                columns += [pa.array(spans, pa.list_(pa.int32())), pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "n_words", "spans", "items"])
+
+    return hits
+
+
+def _all_hits(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Each document, whole, as ``row``, with its ``n_words`` and the ``spans`` and ``items`` of all blocks."""
+    spark = documents.sparkSession
+    found = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    schema = StructType([*found.schema.fields]).add("n_words", LongType())
+    schema = schema.add("spans", ArrayType(IntegerType())).add("items", ArrayType(StringType()))
+    for k, index in enumerate(_index_blocks(benchmark, window, block_bytes)):
+        if k:
+            path = new_workspace(spark, "benchmark-hits")
+            found.write.parquet(path)
+            found = spark.read.parquet(path)
+        found = found.mapInArrow(_hits(spark.sparkContext.broadcast(index)), schema)
+    return found
 
 
-def _hits(batch, words, hit, items):
-    """Hit words as ``[start, end, start, end, ...]`` and item ids, joined to what earlier blocks found."""
-    spans = []
-    for first, end in zip(words.first[:-1], words.first[1:]):
-        spans.append(np.flatnonzero(np.diff(np.concatenate([[False], hit[first:end], [False]]).astype(np.int8))).tolist())
-    if "spans" in batch.schema.names:
-        spans = [a + b for a, b in zip(batch.column("spans").to_pylist(), spans)]
-        items = [a.union(b) for a, b in zip(items, batch.column("items").to_pylist())]
-    columns = [batch.column("doc_id"), batch.column("text"), pa.array(words.counts, pa.int64())]
-    columns += [pa.array(spans, pa.list_(pa.int32())), pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "spans", "items"])
+def merged(spans: list[int]) -> list[tuple[int, int]]:
+    """The ``start, end`` pairs of a list, in order; those that overlap or touch are one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(zip(spans[::2], spans[1::2])):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
 
 
 def covered(spans: list[int]) -> int:
     """Words under a list of ``start, end`` pairs that may overlap."""
-    total = reach = 0
-    for start, end in sorted(zip(spans[::2], spans[1::2])):
-        total += max(0, end - max(start, reach))
-        reach = max(reach, end)
-    return total
+    return sum(end - start for start, end in merged(spans))
+
+
+def _contaminated(hit: list[int], words: list[int], share_percent: int) -> pa.Array:
+    return pa.array([h > 0 and 100 * h >= share_percent * n for h, n in zip(hit, words)], pa.bool_())
 
 
 def _report(share_percent: int):
@@ -133,12 +157,12 @@ def _report(share_percent: int):
             items = batch.column("items").to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    batch.column("row").field("doc_id"),
                     batch.column("n_words"),
                     pa.array(hit, pa.int64()),
                     pa.array([len(x) for x in items], pa.int64()),
                     pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items], pa.string()),
-                    pa.array([h > 0 and 100 * h >= share_percent * n for h, n in zip(hit, words)], pa.bool_()),
+                    _contaminated(hit, words, share_percent),
                     batch.column("items"),
                     batch.column("spans"),
                 ],
@@ -160,21 +184,9 @@ def benchmark_hits(
     ``spans`` lists hit word ranges as ``start, end`` pairs, ``items`` the ids of
     the items, sorted as text.
     """
-    spark = documents.sparkSession
     found = documents.select("doc_id", "text")
     kind = found.schema["doc_id"].dataType.simpleString()
-    blocks = _index_blocks(benchmark, window, block_bytes)
-    for k, index in enumerate(blocks):
-        if k:
-            path = new_workspace(spark, "benchmark-hits")
-            found.write.parquet(path)
-            found = spark.read.parquet(path)
-        shared = spark.sparkContext.broadcast(index)
-        found = found.mapInArrow(
-            _scanner(shared, "text", _hits),
-            f"doc_id {kind}, text string, n_words long, spans array<int>, items array<string>",
-        )
-    return found.drop("text").mapInArrow(
+    return _all_hits(found, benchmark, window, block_bytes).mapInArrow(
         _report(share_percent),
         f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
         "items array<string>, spans array<int>",
@@ -182,27 +194,29 @@ def benchmark_hits(
 
 
 def _clean(share_percent: int):
-    def clean(batch, words, hit, items):
-        total = np.concatenate([[0], np.cumsum(hit)])
-        hits = total[words.first[1:]] - total[words.first[:-1]]
-        return batch.filter(pa.array((hits == 0) | (100 * hits < share_percent * words.counts)))
+    def clean(batches):
+        for batch in batches:
+            hit = [covered(x) for x in batch.column("spans").to_pylist()]
+            bad = _contaminated(hit, batch.column("n_words").to_pylist(), share_percent)
+            yield batch.select(["row"]).filter(pc.invert(bad))
 
     return clean
 
 
-def _cut(batch, words, hit, items):
-    """Texts without their hit words; what separates the remaining words stays."""
-    texts = batch.column("text").to_pylist()
-    original = [None if x is None else x.encode() for x in texts]
-    for d, (first, end) in enumerate(zip(words.first[:-1], words.first[1:])):
-        marks = np.flatnonzero(np.diff(np.concatenate([[False], hit[first:end], [False]]).astype(np.int8)))
-        if marks.size:
-            base, kept, at = words.rows[d], [], 0
-            for start, stop in zip(marks[::2], marks[1::2]):
-                kept.append(original[d][at : words.start[first + start] - base])
-                at = words.end[first + stop - 1] - base
-            texts[d] = b"".join([*kept, original[d][at:]]).decode()
-    return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch.schema.field("text").type))
+def _cut(batches):
+    """Texts without their hit words, as ``left``; what separates the remaining words stays."""
+    for whole in batches:
+        for at, to, data, rows in text_slices(whole.column("row").field("text")):
+            batch, words = whole.slice(at, to - at), find_words(data, rows, ALPHANUMERIC)
+            texts = batch.column("row").field("text").to_pylist()
+            for d, spans in enumerate(batch.column("spans").to_pylist()):
+                if spans:
+                    original, base, first, kept, done = texts[d].encode(), words.rows[d], words.first[d], [], 0
+                    for start, end in merged(spans):
+                        kept.append(original[done : words.start[first + start] - base])
+                        done = words.end[first + end - 1] - base
+                    texts[d] = b"".join([*kept, original[done:]]).decode()
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "left"])
 
 
 def remove_contamination(
@@ -216,19 +230,17 @@ def remove_contamination(
     """The documents with all their columns, without contaminated ones (``remove="documents"``)
     or with every hit passage cut out of its text (``remove="spans"``).
 
-    Beyond one block, documents are judged by the report and joined back on ``doc_id``
-    and text, or cut block by block.
+    Hits of the whole benchmark are collected before anything is removed.
     """
-    spark = documents.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if remove == "documents" and size > block_bytes:
-        bad = benchmark_hits(documents, benchmark, window, share_percent, block_bytes).where("contaminated")
-        return documents.join(bad.select("doc_id").distinct(), "doc_id", "left_anti")
-    judge = _clean(share_percent) if remove == "documents" else _cut
-    for index in _index_blocks(benchmark, window, block_bytes):
-        shared = spark.sparkContext.broadcast(index)
-        documents = documents.mapInArrow(_scanner(shared, "text", judge), documents.schema)
-    return documents
+    found = _all_hits(documents, benchmark, window, block_bytes)
+    schema = StructType([found.schema["row"]])
+    own = {c: F.col("row")[c] for c in documents.columns}
+    if remove == "documents":
+        found = found.mapInArrow(_clean(share_percent), schema)
+    else:
+        found = found.mapInArrow(_cut, schema.add("left", StringType()))
+        own["text"] = F.col("left")
+    return found.select(*[column.alias(c) for c, column in own.items()])
 
 
 def document_contamination(spark, data_dir: str) -> DataFrame:

@@ -66,6 +66,17 @@ def test_removal_keeps_clean_documents_and_all_columns(spark):
     assert sorted(r.doc_id for r in small.collect()) == [0, 1, 2, 4]
 
 
+@pytest.mark.parametrize("block_bytes", [64 << 20, 10])
+def test_removal_is_the_same_for_every_size_of_benchmark(spark, block_bytes):
+    words = [f"w{k}" for k in range(20)]
+    bench = spark.createDataFrame([(1, " ".join(words[:13])), (2, " ".join(words[7:]))], "item_id long, text string")
+    docs = documents(spark, [(1, "clean"), (1, " ".join(words)), (None, " ".join(words)), (None, "clean too")])
+    kept = remove_contamination(docs, bench, block_bytes=block_bytes)
+    assert sorted(r.text for r in kept.collect()) == ["clean", "clean too"]
+    cut = remove_contamination(docs, bench, remove="spans", block_bytes=block_bytes)
+    assert sorted(r.text for r in cut.collect()) == ["", "", "clean", "clean too"]
+
+
 def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in benchmark_hits(documents(spark, ["a b"]), bench).collect()] == [0]
