@@ -1,7 +1,9 @@
 """Fingerprints that tell versions of a document apart: invertible Bloom lookup tables.
 
 Built from DataFrame functions only.  A document is the set of digests of its
-paragraphs, the texts between line breaks.  Each digest goes into one cell in
+paragraphs, the texts between line breaks.  Long paragraphs are cut further where
+the hash of the characters before a place meets a condition, so that an edit
+changes only the digests near it, in any script.  Each digest goes into one cell in
 each of three parts of a table; a cell holds the number of its digests, their XOR
 and the XOR of their checksums.
 
@@ -9,8 +11,8 @@ Subtracting one document's table from another's cancels what both contain.  A
 cell left with a single digest reveals it, as its checksum fits; taking it out of
 its other cells reveals more, until all differing digests are known.  Where the
 small table of the fingerprint cannot be emptied that way, a larger one is tried.
-The likeness of two documents is the share of their paragraphs that they have in
-common.
+The likeness of two documents is the share of their paragraphs, or pieces of long
+ones, that they have in common.
 
 Equal texts have equal fingerprints.  A NULL or empty text has no paragraphs;
 two such documents are alike (1.0).  Documents follow each other by ``doc_id``,
@@ -27,12 +29,35 @@ from farebox.sources.tables import read_table
 #: Cells in each of a fingerprint's three parts.
 PART_CELLS = 8
 _PARTS = 3
+#: Paragraphs of more characters are cut into pieces.
+LONG_PARAGRAPH = 200
+#: Characters in a piece, on average.
+PIECE_CHARS = 100
+#: Characters that decide whether a piece ends after them.
+_CUT_CHARS = 8
+
+
+def _pieces(paragraph: Column) -> Column:
+    """Digests of a long paragraph's pieces."""
+    length = F.char_length(paragraph)
+    # Four bytes a character, so that any place is reached at once.
+    part = lambda text, start, end: F.xxhash64(F.substring(text, start * 4 + 1, (end - start) * 4))
+    ends = lambda text: F.filter(
+        F.sequence(F.lit(_CUT_CHARS), length - 1), lambda at: F.pmod(part(text, at - _CUT_CHARS, at), F.lit(PIECE_CHARS)) == 0
+    )
+    between = lambda text, cuts: F.zip_with(
+        F.concat(F.array(F.lit(0)), cuts), F.concat(cuts, F.array(length)), lambda start, end: part(text, start, end)
+    )
+    # Lists of one keep the encoded text and the cuts from being worked out again for every use.
+    cut = lambda text: F.get(F.transform(F.array(ends(text)), lambda cuts: between(text, cuts)), F.lit(0))
+    return F.get(F.transform(F.array(F.encode(paragraph, "UTF-32")), cut), F.lit(0))
 
 
 def digests(text: str) -> Column:
-    """Distinct digests of a text's paragraphs."""
+    """Distinct digests of a text's paragraphs and of the pieces of long ones."""
     paragraphs = F.filter(F.split(text, "\n"), lambda x: x != "")
-    return F.array_distinct(F.transform(paragraphs, lambda x: F.xxhash64(x)))
+    own = lambda x: F.when(F.char_length(x) > LONG_PARAGRAPH, _pieces(x)).otherwise(F.array(F.xxhash64(x)))
+    return F.array_distinct(F.flatten(F.transform(paragraphs, own)))
 
 
 def _check(digest: Column) -> Column:

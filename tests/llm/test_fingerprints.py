@@ -40,6 +40,17 @@ def test_versions_and_neighbours(spark):
         assert prints.setdefault(edited, row.edited_fingerprint) == row.edited_fingerprint
 
 
+def test_edits_of_a_text_without_line_breaks_stay_local(spark):
+    rng = random.Random(5)
+    spaced = [" ".join(f"w{rng.randrange(10_000)}" for _ in range(1000)) for _ in range(2)]
+    unspaced = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(5000)) for _ in range(2)]
+    folder = new_workspace(spark, "test-versions")
+    documents(spark, spaced + unspaced).write.parquet(f"{folder}/documents.parquet")
+    for row in document_versions(spark, folder).collect():
+        # Three of four quarters are common, of five in all.
+        assert 0.4 < row.near_edited < 0.8 and row.near_next == 0
+
+
 def test_odd_rows(spark):
     for pairs in ([], [(1, "only\none")], [(1, "a"), (1, "a"), (1, "b"), (None, None), (None, "c")]):
         folder = new_workspace(spark, "test-versions")
