@@ -19,6 +19,10 @@ again and step 4 replaces whatever partial partitions the stopped run left.
 A stop after step 5 leaves nothing to redo.  Either way the table ends equal
 to one uninterrupted load.  The log is the raw table's own commit record; one
 writer per table is assumed.
+
+A publisher may issue a file again with corrections.  The new issue gets
+partitions of its own, named ``{file_name}#{issue}``, and readers see only the
+latest issue in the log.  Replaced rows thus stay in the table for audits.
 """
 
 from __future__ import annotations
@@ -55,6 +59,14 @@ def loaded_files(spark: SparkSession, raw_path: str) -> set[str]:
     return {r.file_name for r in read_load_log(spark, raw_path).select("file_name").distinct().collect()}
 
 
+def _issues(spark: SparkSession, raw_path: str) -> dict[str, list[str]]:
+    """Each file's issues in the order they were loaded (one short list per file)."""
+    found: dict[str, list[str]] = {}
+    for row in read_load_log(spark, raw_path).select("batch_id", "file_name").distinct().orderBy("batch_id").collect():
+        found.setdefault(row.file_name.split("#")[0], []).append(row.file_name)
+    return found
+
+
 def current_raw_schema(spark: SparkSession, raw_path: str) -> StructType | None:
     """The raw schema recorded by the latest completed load, if any."""
     log = read_load_log(spark, raw_path)
@@ -69,14 +81,29 @@ def raw_table_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + extra)
 
 
-def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw table with its evolved schema; older files read NULL for newer columns."""
+def _stored_rows(spark: SparkSession, raw_path: str) -> DataFrame:
     schema = current_raw_schema(spark, raw_path)
     if schema is None:
         raise FileNotFoundError(f"no completed load in {raw_path}")
     return spark.read.schema(raw_table_schema(schema)).option("basePath", raw_path).parquet(raw_path)
 
 
+def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The raw table with its evolved schema; older files read NULL for newer columns."""
+    rows = _stored_rows(spark, raw_path)
+    replaced = [name for names in _issues(spark, raw_path).values() for name in names[:-1]]
+    if not replaced:
+        return rows
+    rows = rows.where(~F.col("_source_file").isin(replaced))
+    return rows.withColumn("_source_file", F.substring_index("_source_file", "#", 1))
+
+
+def read_all_issues(spark: SparkSession, raw_path: str, file_name: str) -> DataFrame:
+    """Rows of every issue of one file, replaced ones included."""
+    names = _issues(spark, raw_path).get(file_name, [])
+    return _stored_rows(spark, raw_path).where(F.col("_source_file").isin(names))
+
+
 def scan_trip_files(spark: SparkSession, paths: list[str], fleet: str) -> DataFrame:
     """Read landed files that share one schema, tagging each row with its file name."""
     df = spark.read.parquet(*paths)
@@ -110,6 +137,18 @@ def ingest_trips(
     return loaded
 
 
+def load_reissued_file(spark: SparkSession, landing_root: str, fleet: str, raw_path: str, file_name: str, issue: str) -> bool:
+    """Load a file that was issued again; its rows take the place of all earlier issues.
+
+    ``issue`` tells issues of the file apart, for example by date.  Returns False
+    if the table holds this issue already.
+    """
+    if f"{file_name}#{issue}" in loaded_files(spark, raw_path):
+        return False
+    _load_batch(spark, landing_root, fleet, raw_path, [file_name], f"#{issue}")
+    return True
+
+
 def ingest_period(
     spark: SparkSession, landing_root: str, fleet: str, raw_path: str, start: str = "2024-01", end: str | None = None
 ) -> list[str]:
@@ -119,7 +158,7 @@ def ingest_period(
     return ingest_trips(spark, landing_root, fleet, raw_path, scan_period_range(spark, landing_root, fleet, start, end))
 
 
-def _load_batch(spark: SparkSession, landing_root: str, fleet: str, raw_path: str, batch: list[str]) -> None:
+def _load_batch(spark: SparkSession, landing_root: str, fleet: str, raw_path: str, batch: list[str], suffix: str = "") -> None:
     paths = {name: landed_path(landing_root, fleet, name) for name in batch}
     # footer schemas only: no rows are read here
     file_schemas = {name: spark.read.parquet(p).schema for name, p in paths.items()}
@@ -139,14 +178,20 @@ def _load_batch(spark: SparkSession, landing_root: str, fleet: str, raw_path: st
     pickup = FLEET_SPECS[fleet].pickup
     (
         rows.withColumn(MONTH_COL, month_text(pickup))
+        .withColumn("_source_file", F.concat("_source_file", F.lit(suffix)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COL, "_source_file")
         .parquet(raw_path)
     )
     batch_id = f"{_now_id()}-{uuid.uuid4().hex[:8]}"
-    log_rows = [(name, batch_id, target.json()) for name in batch]
-    spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(raw_path))
+    log_load(spark, raw_path, [name + suffix for name in batch], target, batch_id)
+
+
+def log_load(spark: SparkSession, raw_path: str, names: list[str], schema: StructType, batch_id: str) -> None:
+    """Record files whose rows are in the raw table; only logged files count as loaded."""
+    rows = [(name, batch_id, schema.json()) for name in names]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(raw_path))
 
 
 def _now_id() -> str:

@@ -52,6 +52,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def drop_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Paths of the folders in ``path``, oldest first; none if it does not exist."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
