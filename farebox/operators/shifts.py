@@ -1,94 +1,98 @@
-"""What a driver can expect to earn in a shift, by where and when it starts."""
+"""What a driver can expect to earn in a shift, by where and when it starts.
+
+Trips are first counted per zone, hour, dropoff zone and duration.  That table is
+bounded by the number of zones, not of trips.  Each starting hour is then a task
+of its own, which holds the hours of one shift and works backwards from its end:
+what a zone is worth with some time left is the mean fare there, plus the mean
+worth of where and when its trips end.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.sources.tables import new_workspace
-
 #: A shift is counted in steps of this many minutes.
 STEP_MINUTES = 15
 STEPS_PER_HOUR = 60 // STEP_MINUTES
 SHIFT_HOURS = 8
 
+NEEDED = ("pickup_datetime", "pu_location_id", "do_location_id", "trip_duration_min", "total_amount")
+
 
-def trip_choices(fact: DataFrame) -> DataFrame:
-    """The trips a driver may get: one row per zone, hour, next zone and time taken, with its ``share``.
+def trip_choices(fact: DataFrame, hours: int = SHIFT_HOURS) -> DataFrame:
+    """What may come next: a row per zone, hour, next zone and steps taken, with its ``share`` of trips.
 
-    ``fare`` is the mean total over all trips of the zone and hour, ``trips`` their
-    number.  Trips are counted before anything else, so a busy zone is as small as a
-    quiet one.
+    ``trips`` and ``fare`` are the number and mean total of all trips of the zone
+    and hour.  Trips that outlast any shift count as taking all of it.
     """
-    needed = ["pickup_datetime", "pu_location_id", "do_location_id", "trip_duration_min", "total_amount"]
+    steps = F.ceil(F.col("trip_duration_min") / STEP_MINUTES)
     ways = (
-        fact.dropna(subset=needed)
+        fact.dropna(subset=list(NEEDED))
         .groupBy(
             F.col("pu_location_id").alias("zone"),
             F.hour("pickup_datetime").alias("hour"),
             F.col("do_location_id").alias("next_zone"),
-            F.ceil(F.col("trip_duration_min") / STEP_MINUTES).cast("int").alias("steps"),
+            F.least(steps, F.lit(hours * STEPS_PER_HOUR)).cast("int").alias("steps"),
         )
         .agg(F.count("*").alias("n"), F.sum("total_amount").alias("amount"))
     )
     here = Window.partitionBy("zone", "hour")
+    trips = F.sum("n").over(here)
     return ways.select(
-        "zone",
-        "hour",
-        "next_zone",
-        "steps",
-        F.sum("n").over(here).alias("trips"),
-        (F.sum("amount").over(here) / F.sum("n").over(here)).alias("fare"),
-        (F.col("n") / F.sum("n").over(here)).alias("share"),
+        "zone", "hour", "next_zone", "steps", trips.alias("trips"), (F.sum("amount").over(here) / trips).alias("fare"), (F.col("n") / trips).alias("share")
     )
 
 
-def shift_revenue(fact: DataFrame, hours: int = SHIFT_HOURS) -> DataFrame:
-    """Expected earnings of a shift of back-to-back trips, per starting zone and hour.
+def _shift_from(hours: int):
+    """Expected earnings per starting zone, for the choices of one starting hour."""
+
+    def earnings(choices: pd.DataFrame) -> pd.DataFrame:
+        total = hours * STEPS_PER_HOUR
+        zones = np.union1d(choices.zone, choices.next_zone)
+        # worth[step]: what each zone is worth from that step on; nothing once the shift is over.
+        worth = np.zeros((2 * total + 1, len(zones)))
+        by_hour = dict(list(choices.groupby("ahead")))
+        for step in reversed(range(total)):
+            worth[step] = worth[step + 1]
+            now = by_hour.get(step // STEPS_PER_HOUR)
+            if now is not None:
+                zone, after = np.searchsorted(zones, now.zone), np.searchsorted(zones, now.next_zone)
+                later = now.share.to_numpy() * worth[step + now.steps.to_numpy(), after]
+                worth[step, np.unique(zone)] = 0
+                worth[step] += np.bincount(zone, later, len(zones))
+                spots = now.drop_duplicates("zone")
+                worth[step, np.searchsorted(zones, spots.zone)] += spots.fare.to_numpy()
+        first = by_hour.get(0, choices[:0]).drop_duplicates("zone")
+        return pd.DataFrame(
+            {
+                "pu_location_id": first.zone,
+                "start_hour": first.start,
+                "trips": first.trips,
+                "expected_revenue": worth[0, np.searchsorted(zones, first.zone)],
+            }
+        )
+
+    return earnings
 
-    The value of standing in a zone with so many steps left is the mean fare there
-    plus the mean value of where the trips end.  It depends only on values with
-    fewer steps left, so the table is built from the end of the shift backwards, one
-    step at a time; without trips, a driver waits a step.  ``value`` holds the zones
-    times the steps of an hour for each step, whatever the number of trips.
 
-    The time of day follows from the shift's start and the steps left.  Every start
-    hour is followed at once, as a column of the table.
+def shift_revenue(fact: DataFrame, hours: int = SHIFT_HOURS) -> DataFrame:
+    """Expected earnings of a shift of back-to-back trips, per starting zone and hour with trips.
+
+    A driver's next trip is any of the trips picked up in that zone and hour of day,
+    with equal chances.  A trip earns its whole total, also if it outlasts the
+    shift, and takes full steps.  Without trips, the driver waits a step.
     """
-    spark = fact.sparkSession
-    root = new_workspace(spark, "shift-values")
-    trip_choices(fact).write.parquet(f"{root}/choices")
-    choices = spark.read.parquet(f"{root}/choices")
-    spots = choices.select("zone", "hour", "trips", "fare").distinct()
-    zones = choices.select("zone").union(choices.select("next_zone")).distinct()
-    starts = zones.crossJoin(spark.range(24).select(F.col("id").cast("int").alias("start")))
-    total = hours * STEPS_PER_HOUR
-    values = None
-    for left in range(1, total + 1):
-        hour = (F.col("start") + F.lit((total - left) // STEPS_PER_HOUR)) % 24
-        here = starts.withColumn("hour", hour).join(F.broadcast(spots), ["zone", "hour"], "left")
-        value = F.coalesce("fare", F.lit(0.0))
-        if values is not None:
-            known = values.withColumnRenamed("value", "later")
-            moves = choices.select("zone", "hour", "next_zone", "share", (left - F.col("steps")).alias("left")).where("left > 0")
-            ahead = (
-                moves.join(here.select("zone", "hour", "start"), ["zone", "hour"])
-                .join(known.withColumnRenamed("zone", "next_zone"), ["next_zone", "start", "left"])
-                .groupBy("zone", "start")
-                .agg(F.sum(F.col("share") * F.col("later")).alias("ahead"))
-            )
-            waited = known.where(F.col("left") == left - 1).select("zone", "start", F.col("later").alias("waited"))
-            here = here.join(ahead, ["zone", "start"], "left").join(waited, ["zone", "start"], "left")
-            value = F.when(F.col("trips").isNull(), F.col("waited")).otherwise(value + F.coalesce("ahead", F.lit(0.0)))
-        here.select("zone", "start", F.lit(left).alias("left"), value.alias("value")).write.parquet(f"{root}/values/step={left}")
-        values = spark.read.parquet(f"{root}/values").drop("step")
+    ahead = F.explode(F.array(*[F.lit(h) for h in range(min(hours, 24))]))
+    # A shift of more than a day comes back to the same hours.
+    repeats = F.explode(F.sequence(F.col("ahead"), F.lit(hours - 1), F.lit(24)))
     return (
-        values.where(F.col("left") == total)
-        .join(spots, (F.col("start") == spots["hour"]) & (values["zone"] == spots["zone"]))
-        .select(
-            values["zone"].alias("pu_location_id"),
-            F.col("start").cast("bigint").alias("start_hour"),
-            F.col("trips").cast("bigint").alias("trips"),
-            F.col("value").alias("expected_revenue"),
-        )
+        trip_choices(fact, hours)
+        .withColumn("ahead", ahead)
+        .withColumn("start", F.pmod(F.col("hour") - F.col("ahead"), F.lit(24)))
+        .withColumn("ahead", repeats)
+        .groupBy("start")
+        .applyInPandas(_shift_from(hours), "pu_location_id long, start_hour long, trips long, expected_revenue double")
     )

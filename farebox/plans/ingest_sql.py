@@ -34,3 +34,10 @@ SELECT f.file_name, t.column_name AS target_column, t.ordinal, c.column_name AS
 FROM (SELECT file_name, taxi_type FROM landing_files WHERE published) f
 JOIN target t ON t.taxi_type = f.taxi_type
 LEFT JOIN cols c ON c.file_name = f.file_name AND c.k = t.k"""
+
+FILE_ARRIVAL_LAG_SQL = """
+WITH m AS (SELECT *, row_number() OVER (ORDER BY landed_at NULLS LAST, file_name) AS place FROM landing_files WHERE published)
+SELECT file_name, taxi_type, period, landed_at,
+    date_diff('day', CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH, CAST(landed_at AS DATE)) AS lag_days,
+    (SELECT count(*) FROM m o WHERE o.period > m.period AND o.place < m.place) AS newer_files_before
+FROM m"""

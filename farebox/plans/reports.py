@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import audits, marts, reports
+from farebox.operators import adjustments, audits, marts, reports, shifts
 from farebox.operators.staging import FLEET_SPECS
-from farebox.plans.models import fact_table, staged_union
+from farebox.plans.models import fact_table, staged_union, zones_dimension
 from farebox.session import job
 from farebox.sources.tables import FLEETS, read_trips, read_zones
 
@@ -127,3 +127,27 @@ def mart_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do every mart's trips and revenue add up to the fact's?"""
     fct = fact_table(spark, data_dir)
     return audits.mart_totals_consistency(spark, fct, {n: build(fct) for n, build in marts.MARTS.items()})
+
+
+@job
+def dispute_adjustment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disputes, voids, other unpaid trips and refunds, by fleet, file month and payment type."""
+    return adjustments.dispute_adjustment_report(staged_union(spark, data_dir))
+
+
+@job
+def driver_shift_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected revenue of an eight-hour shift per starting zone and hour."""
+    return shifts.shift_revenue(fact_table(spark, data_dir))
+
+
+@job
+def route_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of trip minutes per well-travelled route and hour."""
+    return reports.route_duration_profile(fact_table(spark, data_dir))
+
+
+@job
+def borough_masked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All staged trips for analysts, with boroughs in place of exact zones."""
+    return reports.borough_masked_trips(staged_union(spark, data_dir), zones_dimension(spark, data_dir))

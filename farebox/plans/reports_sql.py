@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from farebox.operators.staging import STAGED_NAMES
 from farebox.plans.models_sql import (
+    DIM_ZONES_SQL,
     FACT_TRIPS_SQL,
     MART_CUSTOMER_BEHAVIOR_SQL,
     MART_DEMAND_PATTERNS_SQL,
@@ -194,3 +196,32 @@ SELECT mart, mart_trips, fact_trips, rev AS mart_revenue_sum, fact_revenue,
     COALESCE(mart_trips = fact_trips AND abs(rev - fact_revenue) <= 1e-6 * greatest(abs(fact_revenue), 1.0)
              AND (share IS NULL OR abs(share - 1.0) <= 1e-9), FALSE) AS ok
 FROM m, ft"""
+
+
+DISPUTE_ADJUSTMENT_REPORT_SQL = f"""WITH s AS (
+    SELECT *, regexp_extract(_source_file, '(\\d{{4}}-\\d{{2}})\\.parquet$', 1) AS file_month FROM ({STAGED_UNION_SQL}))
+SELECT taxi_type, file_month, payment_type, payment_type_desc, count(*) AS trips,
+    coalesce(sum(total_amount) FILTER (total_amount > 0), 0) AS charged_amount,
+    count(*) FILTER (total_amount < 0) AS refunds,
+    coalesce(sum(total_amount) FILTER (total_amount < 0), 0) AS refunded_amount,
+    count(*) FILTER (total_amount < 0 AND EXISTS (
+        SELECT 1 FROM s c WHERE c.pickup_datetime IS NOT DISTINCT FROM s.pickup_datetime
+            AND c.dropoff_datetime IS NOT DISTINCT FROM s.dropoff_datetime
+            AND c.pu_location_id IS NOT DISTINCT FROM s.pu_location_id
+            AND c.do_location_id IS NOT DISTINCT FROM s.do_location_id
+            AND c.vendor_id IS NOT DISTINCT FROM s.vendor_id AND c.taxi_type = s.taxi_type
+            AND CAST(c.total_amount AS DECIMAL(38,9)) = -CAST(s.total_amount AS DECIMAL(38,9)))) AS matched_refunds
+FROM s WHERE payment_type IS NULL OR payment_type NOT IN (1, 2) OR total_amount < 0
+GROUP BY taxi_type, file_month, payment_type, payment_type_desc"""
+
+ROUTE_DURATION_PROFILE_SQL = f"""WITH f AS (
+    SELECT *, count(*) OVER (PARTITION BY pu_location_id, do_location_id) AS route_trips FROM ({FACT_TRIPS_SQL}))
+SELECT pu_location_id, do_location_id, hour_of_day, count(*) AS trips,
+    quantile_disc(trip_duration_min, 0.5) AS median_minutes, quantile_disc(trip_duration_min, 0.9) AS p90_minutes
+FROM f WHERE route_trips >= 50 GROUP BY pu_location_id, do_location_id, hour_of_day"""
+
+_MASKED = {"pu_location_id": "p.borough AS pu_borough", "do_location_id": "d.borough AS do_borough"}
+BOROUGH_MASKED_TRIPS_SQL = f"""
+SELECT {", ".join(_MASKED.get(c, f"s.{c}") for c in STAGED_NAMES)}
+FROM ({STAGED_UNION_SQL}) s LEFT JOIN ({DIM_ZONES_SQL}) p ON p.location_id = s.pu_location_id
+LEFT JOIN ({DIM_ZONES_SQL}) d ON d.location_id = s.do_location_id"""

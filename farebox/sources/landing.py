@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import bounded_broadcast
@@ -45,6 +45,37 @@ def select_period_files(
     return published(manifest).where(cond).select("file_name", "period", "landed_at")
 
 
+def file_arrival_lag(manifest: DataFrame) -> DataFrame:
+    """Per published file: days from the end of its month to its landing, and the
+    number of files of later months, of either fleet, that landed before it.
+
+    Two months first differ at one binary digit, where the later month has a 1.
+    Files that agree up to a digit form a group; in landing order, a file with a 0
+    there counts the earlier ones with a 1.  Over all digits this counts each pair
+    once without ever forming pairs.
+    """
+    files = published(manifest).select("file_name", "taxi_type", "period", "landed_at")
+    month_start = F.to_date(F.concat("period", F.lit("-01")))
+    number = (F.year(month_start) * 12 + F.month(month_start)).cast("int")
+    digits = files.select("*", number.alias("number"), F.explode(F.array(*map(F.lit, range(18)))).alias("digit"))
+    is_one = F.expr("shiftright(number, digit) & 1")
+    alike = Window.partitionBy("digit", F.expr("shiftright(number, digit + 1)")).orderBy(F.col("landed_at").asc_nulls_last(), "file_name")
+    earlier = F.sum(is_one).over(alike.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        digits.withColumn("earlier", F.when(is_one == 0, earlier))
+        .groupBy("file_name", "taxi_type", "period", "landed_at")
+        .agg(F.coalesce(F.sum("earlier"), F.lit(0)).cast("bigint").alias("newer_files_before"))
+        .select(
+            "file_name",
+            "taxi_type",
+            "period",
+            "landed_at",
+            F.datediff(F.to_date("landed_at"), F.add_months(month_start, 1)).cast("bigint").alias("lag_days"),
+            "newer_files_before",
+        )
+    )
+
+
 def loaded_file_names(raw: DataFrame) -> DataFrame:
     """Distinct file names present in a raw table (one row per file)."""
     return raw.select("_source_file").where(F.col("_source_file").isNotNull()).distinct()

@@ -16,6 +16,7 @@ from tests.compare import assert_matches_sql
 CASES = [
     ("select_period_files", ingest.select_period_files, ingest_sql.SELECT_PERIOD_FILES_SQL),
     ("raw_schema_evolution", ingest.raw_schema_evolution, ingest_sql.RAW_SCHEMA_EVOLUTION_SQL),
+    ("file_arrival_lag", ingest.file_arrival_lag, ingest_sql.FILE_ARRIVAL_LAG_SQL),
     ("align_file_schema", ingest.align_file_schema, ingest_sql.ALIGN_FILE_SCHEMA_SQL),
 ]
 

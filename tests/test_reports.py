@@ -12,7 +12,8 @@ NAMES = [
     "top_demand_slots", "top_routes_by_revenue_per_mile", "monthly_revenue_trend", "borough_only_zone_demand",
     "hashed_location_trips", "fare_reconciliation_summary", "invalid_trip_breakdown",
     "duplicate_submission_report", "raw_to_fact_funnel", "vendor_scorecard", "source_file_profile",
-    "zone_name_collisions", "mart_totals_consistency",
+    "zone_name_collisions", "mart_totals_consistency", "dispute_adjustment_report", "route_duration_profile",
+    "borough_masked_trips",
 ]
 
 
