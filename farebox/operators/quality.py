@@ -125,6 +125,13 @@ def business_checks() -> list[Check]:
     ]
 
 
+def with_failed_checks(staged: DataFrame, fleet: str, zones: DataFrame) -> DataFrame:
+    """Staged rows of one fleet with ``failed_checks``: all error-severity checks that a row violates."""
+    checks = [c for c in staging_checks(fleet) + business_checks() if c.target == f"stg_{fleet}" and c.severity == "error"]
+    failed = F.array_compact(F.array(*[F.when(c.violation, F.lit(c.name)) for c in checks]))
+    return with_zone_flags(staged, zones).select(*staged.columns, failed.alias("failed_checks"))
+
+
 def _count_pass(df: DataFrame, checks: list[Check]) -> DataFrame:
     """One aggregation over ``df`` with a violation count per check, unpivoted."""
     measured = [c for c in checks if c.violation is not None]
@@ -147,29 +154,29 @@ def duplicate_ids(df: DataFrame, col: str = "trip_id") -> DataFrame:
 
 def quality_report(
     spark: SparkSession,
-    stg_yellow: DataFrame,
-    stg_green: DataFrame,
-    fact: DataFrame,
+    stg_yellow: DataFrame | None,
+    stg_green: DataFrame | None,
+    fact: DataFrame | None,
     zones: DataFrame,
     layer: str | None = None,
 ) -> DataFrame:
     """The 35-check suite as one row per check.
 
-    ``layer`` limits the report to ``staging``, ``fact`` or ``business``.
+    ``layer`` limits the report to ``staging``, ``fact`` or ``business``.  Checks on
+    a table that isn't given are left out.
     """
     y_checks = staging_checks("yellow")
     g_checks = staging_checks("green")
     f_checks = fact_checks()
     b_checks = business_checks()
     all_checks = y_checks + g_checks + f_checks + b_checks
-    if layer is not None:
-        all_checks = [c for c in all_checks if c.layer == layer]
+    sources = {"stg_yellow": stg_yellow, "stg_green": stg_green, "fct_trips": fact}
+    all_checks = [c for c in all_checks if layer in (None, c.layer) and sources[c.target] is not None]
     by_target: dict[str, list[Check]] = {}
     for c in all_checks:
         by_target.setdefault(c.target, []).append(c)
 
     parts = []
-    sources = {"stg_yellow": stg_yellow, "stg_green": stg_green, "fct_trips": fact}
     for target, checks in by_target.items():
         df = sources[target]
         if any(c.name.startswith("relationships_") for c in checks):
@@ -214,11 +221,16 @@ class QualityGateError(RuntimeError):
     """Raised when an error-severity check fails."""
 
 
-def enforce(report: DataFrame) -> DataFrame:
-    """Raise ``QualityGateError`` if any error-severity check failed; else return the report."""
-    failed = report.where((F.col("severity") == "error") & (F.col("violations") > 0)).select(
+def failed_checks(report: DataFrame) -> list:
+    """The error-severity checks with violations."""
+    return report.where((F.col("severity") == "error") & (F.col("violations") > 0)).select(
         "check_name", "target", "violations"
     ).collect()
+
+
+def enforce(report: DataFrame) -> DataFrame:
+    """Raise ``QualityGateError`` if any error-severity check failed; else return the report."""
+    failed = failed_checks(report)
     if failed:
         detail = ", ".join(f"{r.target}.{r.check_name}={r.violations}" for r in failed)
         raise QualityGateError(f"{len(failed)} error-severity checks failed: {detail}")

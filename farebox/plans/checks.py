@@ -18,7 +18,8 @@ def quality_report(spark: SparkSession, data_dir: str, layer: str | None = None)
         spark,
         staged_fleet(spark, data_dir, YELLOW),
         staged_fleet(spark, data_dir, GREEN),
-        fact_table(spark, data_dir),
+        # The staging checks run before a fact exists.
+        None if layer == "staging" else fact_table(spark, data_dir),
         zones_dimension(spark, data_dir),
         layer=layer,
     )

@@ -1,8 +1,9 @@
 """Model-build jobs: staging, dimensions, the fact and the marts.
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the input
-tables as ``{name}.parquet``.  Jobs that publish a table write it below a
-fresh folder in the shared workspace and return the table read back.
+tables as ``{name}.parquet``.  Dimensions and marts are published under fixed
+names, where each run replaces the tables of the one before, and are returned
+read back.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from farebox.operators import dimensions, facts, marts, staging
 from farebox.schemas import struct
 from farebox.session import job
 from farebox.sources import warehouse
+from farebox.sources.releases import Release, published_tables, read_released
 from farebox.sources.tables import (
     FLEETS,
     GREEN,
@@ -27,7 +29,6 @@ from farebox.sources.tables import (
     YELLOW,
     ZONES_TABLE,
     input_fingerprint,
-    new_workspace,
     read_trips,
     read_zones,
     shared_dir,
@@ -68,6 +69,19 @@ def union_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- dimensions
 
+def tables_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the dimensions and marts of these input tables are published."""
+    return f"{shared_dir(spark)}/farebox/tables/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def publish(spark: SparkSession, data_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace one published table and return it read back."""
+    release = Release(spark, tables_root(spark, data_dir), published_fact_root(spark, data_dir))
+    written = release.write(name, table)
+    release.publish()
+    return written
+
+
 def zones_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_zones(read_zones(spark, data_dir))
 
@@ -75,17 +89,13 @@ def zones_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def build_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the zone dimension in full and return it read back."""
-    path = new_workspace(spark, "dim_zones")
-    warehouse.publish_table(zones_dimension(spark, data_dir), path)
-    return warehouse.read_published(spark, path)
+    return publish(spark, data_dir, "dim_zones", zones_dimension(spark, data_dir))
 
 
 @job
 def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hourly time dimension in full and return it read back."""
-    path = new_workspace(spark, "dim_time")
-    warehouse.publish_table(dimensions.dim_time(staged_union(spark, data_dir)), path)
-    return warehouse.read_published(spark, path)
+    return publish(spark, data_dir, "dim_time", dimensions.dim_time(staged_union(spark, data_dir)))
 
 
 # ------------------------------------------------------------------- fact
@@ -111,13 +121,13 @@ def write_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
 
 
 def _fact_code_version() -> str:
-    """Hash of the source that defines the fact, so a code change rebuilds it."""
+    """Hash of the source that defines the fact and the marts, so a code change rebuilds them."""
     from farebox import functions as fn_pkg
     from farebox.functions import codes, fares, keys, ratios, timecols
     from farebox.operators import joins
 
     digest = hashlib.sha1()
-    for mod in (facts, staging, dimensions, joins, codes, fares, keys, ratios, timecols, fn_pkg):
+    for mod in (facts, marts, staging, dimensions, joins, codes, fares, keys, ratios, timecols, fn_pkg):
         digest.update(inspect.getsource(mod).encode())
     return digest.hexdigest()[:12]
 
@@ -172,9 +182,7 @@ def _mart_job(name: str):
     build = marts.MARTS[name]
 
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        path = new_workspace(spark, name)
-        warehouse.publish_table(build(fact_table(spark, data_dir)), path)
-        return warehouse.read_published(spark, path)
+        return publish(spark, data_dir, name, build(fact_table(spark, data_dir)))
 
     run.__name__ = name
     run.__doc__ = f"Rewrite ``{name}`` in full from the published fact and return it read back."
@@ -188,6 +196,14 @@ mart_demand_patterns = _mart_job("mart_demand_patterns")
 mart_customer_behavior = _mart_job("mart_customer_behavior")
 
 
+def mart_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A published mart, built first if there is none for the present inputs."""
+    root = tables_root(spark, data_dir)
+    if published_tables(spark, root).get(name) == published_fact_root(spark, data_dir):
+        return read_released(spark, root, name)
+    return publish(spark, data_dir, name, marts.MARTS[name](fact_table(spark, data_dir)))
+
+
 @job
 def zone_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship mart as a lazy plan (no write)."""
@@ -221,33 +237,23 @@ def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Models of one stage are independent and run as concurrent Spark jobs;
     marts start only once the fact is written and read only the written
-    fact.  A failing model raises, so nothing downstream of it is written.
-    Returns one row per model with its row count.
+    fact.  A failing model raises, and readers keep all earlier tables; otherwise
+    they see all new ones at once.  Returns one row per model with its row count.
     """
-    root = new_workspace(spark, "models")
     for fleet in FLEETS:
         warehouse.publish_view(staged_fleet(spark, data_dir, fleet), f"stg_{fleet}_tripdata")
     staged = warehouse.publish_view(staged_union(spark, data_dir), "int_trips_unioned")
-    paths = {name: f"{root}/{name}" for name in MODEL_ORDER}
-
-    def publish(name: str, df: DataFrame):
-        def run() -> int:
-            warehouse.publish_table(df, paths[name])
-            return warehouse.read_published(spark, paths[name]).count()
-
-        return run
-
-    def publish_fact() -> int:
-        return write_fact(spark, facts.fact_trips(staged, zones_dimension(spark, data_dir)), paths["fct_trips"]).count()
-
-    counts = _run_all(
+    release = Release(spark, tables_root(spark, data_dir), published_fact_root(spark, data_dir))
+    zones = zones_dimension(spark, data_dir)
+    tables = _run_all(
         {
-            "dim_zones": publish("dim_zones", zones_dimension(spark, data_dir)),
-            "dim_time": publish("dim_time", dimensions.dim_time(staged)),
-            "fct_trips": publish_fact,
+            "dim_zones": lambda: release.write("dim_zones", zones),
+            "dim_time": lambda: release.write("dim_time", dimensions.dim_time(staged)),
+            "fct_trips": lambda: release.write("fct_trips", facts.fact_trips(staged, zones), by_month=True),
         }
     )
-    fact = read_fact(spark, paths["fct_trips"])
-    counts.update(_run_all({name: publish(name, build(fact)) for name, build in marts.MARTS.items()}))
-    rows = [(m, int(counts[m])) for m in MODEL_ORDER]
+    fact = tables["fct_trips"]
+    tables |= _run_all({name: lambda name=name, build=build: release.write(name, build(fact)) for name, build in marts.MARTS.items()})
+    release.publish()
+    rows = [(name, tables[name].count()) for name in MODEL_ORDER]
     return spark.createDataFrame(rows, "model string, row_count bigint")

@@ -1,7 +1,7 @@
 """Dashboard, audit and privacy jobs over staging, the fact and the marts.
 
-Inputs are lazy plans: a report over a mart and the fact is one Spark query,
-and identical sub-plans (the fact's dedup exchange) are reused within it.
+Reports read the published marts; only measures that the marts don't keep come
+from the fact.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import adjustments, audits, marts, reports, shifts
 from farebox.operators.staging import FLEET_SPECS
-from farebox.plans.models import fact_table, staged_union, zones_dimension
+from farebox.plans.models import fact_table, mart_table, staged_union, zones_dimension
 from farebox.session import job
 from farebox.sources.tables import FLEETS, read_trips, read_zones
 
@@ -18,39 +18,39 @@ from farebox.sources.tables import FLEETS, read_trips, read_zones
 @job
 def report_north_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per mile by pickup borough and time slot, both fleets together."""
-    return reports.report_north_star(marts.mart_zone_demand(fact_table(spark, data_dir)))
+    return reports.report_north_star(mart_table(spark, data_dir, "mart_zone_demand"))
 
 
 @job
 def report_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue by rate type and fleet with the airport premium."""
     fct = fact_table(spark, data_dir)
-    return reports.report_revenue(marts.mart_revenue(fct), fct)
+    return reports.report_revenue(mart_table(spark, data_dir, "mart_revenue"), fct)
 
 
 @job
 def report_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by weekday and by hour, both fleets together, each ranked."""
-    return reports.report_demand(marts.mart_demand_patterns(fact_table(spark, data_dir)))
+    return reports.report_demand(mart_table(spark, data_dir, "mart_demand_patterns"))
 
 
 @job
 def report_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trip duration and trips by pickup zone and hour."""
-    return reports.report_operations(marts.mart_driver_performance(fact_table(spark, data_dir)))
+    return reports.report_operations(mart_table(spark, data_dir, "mart_driver_performance"))
 
 
 @job
 def report_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash and card split, card tip rate and revenue per passenger by fleet."""
     fct = fact_table(spark, data_dir)
-    return reports.report_customers(marts.mart_customer_behavior(fct), fct)
+    return reports.report_customers(mart_table(spark, data_dir, "mart_customer_behavior"), fct)
 
 
 @job
 def top_demand_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest weekday-hour-fleet slots, with ties."""
-    return reports.top_demand_slots(marts.mart_demand_patterns(fact_table(spark, data_dir)))
+    return reports.top_demand_slots(mart_table(spark, data_dir, "mart_demand_patterns"))
 
 
 @job
@@ -62,13 +62,13 @@ def top_routes_by_revenue_per_mile(spark: SparkSession, data_dir: str) -> DataFr
 @job
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per pickup month and fleet with month-over-month change."""
-    return reports.monthly_revenue_trend(marts.mart_revenue(fact_table(spark, data_dir)))
+    return reports.monthly_revenue_trend(mart_table(spark, data_dir, "mart_revenue"))
 
 
 @job
 def borough_only_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship mart rolled up to pickup borough, for analysts without zone access."""
-    return reports.borough_zone_demand(marts.mart_zone_demand(fact_table(spark, data_dir)))
+    return reports.borough_zone_demand(mart_table(spark, data_dir, "mart_zone_demand"))
 
 
 @job
@@ -126,7 +126,7 @@ def zone_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do every mart's trips and revenue add up to the fact's?"""
     fct = fact_table(spark, data_dir)
-    return audits.mart_totals_consistency(spark, fct, {n: build(fct) for n, build in marts.MARTS.items()})
+    return audits.mart_totals_consistency(spark, fct, {n: mart_table(spark, data_dir, n) for n in marts.MARTS})
 
 
 @job

@@ -1,4 +1,4 @@
-"""Parquet table sinks: full rewrites and month-partitioned tables.
+"""Views, month-partitioned tables and their folders.
 
 Month-partitioned tables carry a ``pickup_month`` (``YYYY-MM``) directory
 level.  Rewrites of some months use dynamic partition overwrite, which replaces
@@ -21,15 +21,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, path: str) -> None:
-    """Rewrite a whole table (dimensions and marts)."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def with_pickup_month(df: DataFrame, ts_col: str = "pickup_datetime") -> DataFrame:
     return df.withColumn(MONTH_COL, month_text(ts_col))
 
