@@ -73,3 +73,20 @@ cum AS (SELECT months.step_month,
             CAST(sum(COALESCE(n_keys, 0)) OVER (ORDER BY months.step) AS BIGINT) AS full_build_rows
         FROM months LEFT JOIN per_step ON months.step = per_step.step)
 SELECT step_month, fact_rows, full_build_rows, full_build_rows - fact_rows AS missing, CAST(0 AS BIGINT) AS extra FROM cum"""
+
+
+REFRESH_MARTS_BY_MONTH_SQL = f"""
+WITH files AS (SELECT file_name, row_number() OVER (ORDER BY landed_at NULLS LAST, file_name) AS place FROM landing_files WHERE published),
+trips AS (
+    SELECT s.*, f.place, year(pickup_datetime) AS y, month(pickup_datetime) AS m
+    FROM ({STAGED_UNION_SQL}) s JOIN files f ON s._source_file = f.file_name
+    WHERE NOT is_invalid_trip AND payment_type IN (1, 2)),
+firsts AS (
+    SELECT y, m, min(place) AS first, max(total_amount) AS total FROM trips
+    GROUP BY y, m, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, vendor_id, taxi_type,
+        CAST(fare_amount AS DECIMAL(38,9)), CAST(total_amount AS DECIMAL(38,9))),
+touched AS (SELECT DISTINCT _source_file AS file_name, place, y, m FROM trips)
+SELECT file_name, t.y AS year, t.m AS month, count(*) FILTER (first = place) AS new_trips,
+    count(*) FILTER (first <= place) AS month_trips, coalesce(sum(total) FILTER (first <= place), 0) AS month_revenue
+FROM touched t JOIN firsts k ON t.y IS NOT DISTINCT FROM k.y AND t.m IS NOT DISTINCT FROM k.m
+GROUP BY file_name, t.y, t.m"""
