@@ -105,3 +105,38 @@ QUALITY_REPORT_SQL = _CTES + f"""
 SELECT check_name, layer, target, column_name, severity, violations,
     CASE WHEN violations = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
 FROM ({_report_rows()})"""
+
+
+def _history_rows() -> str:
+    """The report's checks, each per month: staged rows by their file's month, fact rows by pickup month."""
+    file_month = "nullif(regexp_extract(_source_file, '(\\d{4}-\\d{2})\\.parquet$', 1), '')"
+    months = {"sy": file_month, "sg": file_month, "fct": "strftime(pickup_datetime, '%Y-%m')"}
+    zone = "{c} IS NOT NULL AND {c} NOT IN (SELECT LocationID FROM taxi_zones)"
+    checks = []
+    for target, t in (("stg_yellow", "sy"), ("stg_green", "sg")):
+        checks += [(target, t, "not_null", c, f"{c} IS NULL") for c in _NOT_NULL]
+        checks += [(target, t, "relationships", c, zone.format(c=c)) for c in ("pu_location_id", "do_location_id")]
+    checks += [(target, t, "accepted_values", c, f"{c} NOT IN ({values})") for target, t, c, values in _ACCEPTED]
+    checks += [("fct_trips", "fct", "not_null", c, f"{c} IS NULL")
+               for c in ("trip_id", "pickup_datetime", "total_amount", "revenue_per_mile", "pu_borough")]
+    checks += [
+        ("stg_yellow", "sy", "total_reconciles", None, "reconciliation_status <> 'reconciled' AND vendor_id NOT IN (1, 2, 6, 7)"),
+        ("fct_trips", "fct", "positive_revenue", None, "total_amount <= 0 OR trip_distance <= 0 OR trip_duration_min <= 0"),
+        ("stg_green", "sg", "green_no_airport", None, "is_airport_trip"),
+    ]
+    out = [
+        f"SELECT {months[t]} AS month, '{target}' AS target, '{rule}' AS rule, {f"'{c}'" if c else 'NULL'} AS column_name, "
+        f"count(*) AS checked_rows, count(*) FILTER ({bad}) AS violations FROM {t} GROUP BY 1"
+        for target, t, rule, c, bad in checks
+    ]
+    out.append(
+        f"SELECT month, 'fct_trips', 'unique', 'trip_id', CAST(sum(n) AS BIGINT), count(*) FILTER (n > 1 AND trip_id IS NOT NULL) "
+        f"FROM (SELECT {months['fct']} AS month, trip_id, count(*) AS n FROM fct GROUP BY 1, 2) GROUP BY month"
+    )
+    return "\nUNION ALL\n".join(out)
+
+
+QUALITY_HISTORY_BY_MONTH_SQL = _CTES + f"""
+SELECT month, target, rule, column_name, checked_rows, violations,
+    CASE WHEN violations = 0 THEN 'pass' WHEN target = 'stg_green' AND column_name = 'trip_type' THEN 'warn' ELSE 'fail' END AS status
+FROM ({_history_rows()})"""
