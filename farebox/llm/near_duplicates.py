@@ -152,23 +152,26 @@ def _alike(least: float):
 def _block_links(percent: int):
     """Components among the similar pairs of two blocks of sets, as links to one of their members."""
 
-    def matrix(numbers, sizes, width):
-        out = np.zeros((len(sizes), width), np.float32)
-        out[np.repeat(np.arange(len(sizes)), sizes), numbers] = 1
-        return out
+    def read(cell) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Names, shingles and sizes of a block's sets, without a Python object per shingle."""
+        names, lists = cell.values.field("set_id"), cell.values.field("shingles")
+        return names.to_pylist(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
     def links(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                left, right = row["loose"], row["members"]
-                names = [x["set_id"] for x in left + right]
-                sets = [np.array(x["shingles"], np.int64) for x in left + right]
-                sizes = np.array([len(x) for x in sets])
-                _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-                cut, k = sizes[: len(left)].sum(), len(left)
-                width = int(numbers.max()) + 1
-                common = matrix(numbers[:cut], sizes[:k], width) @ matrix(numbers[cut:], sizes[k:], width).T
-                union = sizes[:k, None] + sizes[None, k:] - common
+            for left, right in zip(batch.column("loose"), batch.column("members")):
+                (names, ours, sizes), (others, theirs, other_sizes) = read(left), read(right)
+                k, names = len(names), names + others
+                _, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+                ours, theirs = numbers[: len(ours)], numbers[len(ours) :]
+                starts, other_starts = np.cumsum(sizes) - sizes, np.cumsum(other_sizes) - other_sizes
+                # One set at a time is marked and counted in all others, so memory grows with the sets alone.
+                own, common = np.zeros(len(numbers), np.int32), np.zeros((k, len(others)), np.int32)
+                for i, (start, size) in enumerate(zip(starts.tolist(), sizes.tolist())):
+                    own[ours[start : start + size]] = 1
+                    common[i] = np.add.reduceat(own[theirs], other_starts)
+                    own[ours[start : start + size]] = 0
+                union = sizes[:, None] + other_sizes[None, :] - common
                 similar = 100 * common >= percent * union
                 label = np.arange(len(names))
                 while True:

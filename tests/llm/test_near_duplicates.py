@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farebox.llm import near_duplicates as module
@@ -79,6 +81,23 @@ def test_odd_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_blocks_of_many_short_texts_take_little_memory():
+    # Two blocks as a large group of short texts gives them: 2,500 sets of 20 shingles each, in pairs of near copies.
+    rng = np.random.default_rng(1)
+    ours = rng.integers(-(1 << 60), 1 << 60, (2500, 20))
+    theirs = ours.copy()
+    theirs[::2, 0] += 1
+    theirs[1::2, :3] += 1
+    kind = pa.list_(pa.struct([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64()))]))
+    side = lambda name, sets: [{"set_id": name + str(i).encode(), "shingles": s} for i, s in enumerate(sets.tolist())]
+    batch = pa.RecordBatch.from_arrays([pa.array([side(b"a", ours)], kind), pa.array([side(b"b", theirs)], kind)], ["loose", "members"])
+    tracemalloc.start()
+    (links,) = module._block_links(80)([batch])
+    assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    tracemalloc.stop()
+    assert sorted(zip(*links.to_pydict().values())) == sorted((b"b%d" % i, b"a%d" % i) for i in range(0, 2500, 2))
+
+
 def test_estimates_are_close():
     rng = np.random.default_rng(1)
     for share in (0.3, 0.8, 0.95):
