@@ -155,7 +155,7 @@ def _block_links(percent: int):
     def read(cell) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Names, shingles and sizes of a block's sets, without a Python object per shingle."""
         names, lists = cell.values.field("set_id"), cell.values.field("shingles")
-        return names.to_pylist(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        return names.to_pylist(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int32)
 
     def links(batches):
         for batch in batches:
@@ -173,11 +173,11 @@ def _block_links(percent: int):
                     own[ours[start : start + size]] = 0
                 union = sizes[:, None] + other_sizes[None, :] - common
                 similar = 100 * common >= percent * union
-                label = np.arange(len(names))
+                label = np.arange(len(names), dtype=np.int32)
                 while True:
-                    low = np.where(similar, label[None, k:], len(names)).min(axis=1, initial=len(names))
+                    low = np.where(similar, label[None, k:], np.int32(len(names))).min(axis=1, initial=len(names))
                     label[:k] = np.minimum(label[:k], low)
-                    high = np.where(similar, label[:k, None], len(names)).min(axis=0, initial=len(names))
+                    high = np.where(similar, label[:k, None], np.int32(len(names))).min(axis=0, initial=len(names))
                     if (high >= label[k:]).all():
                         break
                     label[k:] = np.minimum(label[k:], high)
