@@ -124,8 +124,6 @@ class Bins:
 def _cut(tokenizer, end_id: int, size: int, with_ids: bool):
     def cut(batches):
         for batch in batches:
-            # Arrow keeps memory that earlier batches and tasks have freed; the executor may need it.
-            pa.default_memory_pool().release_unused()
             for at, to, ids, rows in encoded_slices(batch.column("text"), tokenizer.value):
                 ids = np.insert(ids, rows[1:], end_id).astype("<u4")
                 rows = rows + np.arange(len(rows))
