@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import adjustments, audits, marts, reports, shifts
+from farebox.operators import adjustments, audits, distances, marts, occupancy, reports, shifts
 from farebox.operators.staging import FLEET_SPECS
 from farebox.plans.models import fact_table, mart_table, staged_union, zones_dimension
 from farebox.session import job
-from farebox.sources.tables import FLEETS, read_trips, read_zones
+from farebox.sources.tables import FLEETS, read_table, read_trips, read_zones
 
 
 @job
@@ -151,3 +151,33 @@ def route_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_masked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged trips for analysts, with boroughs in place of exact zones."""
     return reports.borough_masked_trips(staged_union(spark, data_dir), zones_dimension(spark, data_dir))
+
+
+@job
+def cabs_on_trip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cabs under way per fleet and clock hour, on average and at the peak."""
+    return occupancy.cabs_on_trip_by_hour(fact_table(spark, data_dir))
+
+
+@job
+def impossible_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips shorter than the straight line between their zones, and what they do to revenue per mile."""
+    return distances.impossible_distance_report(fact_table(spark, data_dir), read_table(spark, data_dir, "zone_outlines"))
+
+
+@job
+def fleet_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's share of trips and revenue per pickup borough and month."""
+    return reports.fleet_share_by_borough(fact_table(spark, data_dir))
+
+
+@job
+def tip_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean card tip rate by weekday, hour and fleet."""
+    return reports.tip_rate_by_hour(fact_table(spark, data_dir))
+
+
+@job
+def airport_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport trips by pickup zone and hour, with their premium over other trips."""
+    return reports.airport_trip_profile(fact_table(spark, data_dir))

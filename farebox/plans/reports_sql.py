@@ -225,3 +225,32 @@ BOROUGH_MASKED_TRIPS_SQL = f"""
 SELECT {", ".join(_MASKED.get(c, f"s.{c}") for c in STAGED_NAMES)}
 FROM ({STAGED_UNION_SQL}) s LEFT JOIN ({DIM_ZONES_SQL}) p ON p.location_id = s.pu_location_id
 LEFT JOIN ({DIM_ZONES_SQL}) d ON d.location_id = s.do_location_id"""
+
+CABS_ON_TRIP_BY_HOUR_SQL = f"""WITH t AS (
+    SELECT taxi_type, pickup_datetime AS b, dropoff_datetime AS e FROM ({FACT_TRIPS_SQL}) WHERE pickup_datetime < dropoff_datetime),
+h AS (SELECT *, unnest(generate_series(date_trunc('hour', b), e - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start FROM t),
+p AS (SELECT *, greatest(b, hour_start) AS s, least(e, hour_start + INTERVAL 1 HOUR) AS f FROM h),
+n AS (SELECT x.taxi_type, x.hour_start, x.s, count(*) AS cabs FROM (SELECT DISTINCT taxi_type, hour_start, s FROM p) x
+    JOIN p y ON x.taxi_type = y.taxi_type AND x.hour_start = y.hour_start AND y.s <= x.s AND y.f > x.s GROUP BY ALL)
+SELECT taxi_type, hour_start, count(*) FILTER (b >= hour_start) AS pickups,
+    sum(epoch_us(f) - epoch_us(s)) / 3.6e9 AS mean_cabs,
+    (SELECT max(cabs) FROM n WHERE n.taxi_type = p.taxi_type AND n.hour_start = p.hour_start) AS peak_cabs
+FROM p GROUP BY taxi_type, hour_start"""
+
+FLEET_SHARE_BY_BOROUGH_SQL = f"""WITH g AS (
+    SELECT pu_borough, year(pickup_datetime) AS year, month(pickup_datetime) AS month, taxi_type, count(*) AS trips,
+        sum(total_amount) AS gross_revenue FROM ({FACT_TRIPS_SQL}) GROUP BY ALL)
+SELECT *, trips / sum(trips) OVER w AS trip_share, gross_revenue / nullif(sum(gross_revenue) OVER w, 0) AS revenue_share
+FROM g WINDOW w AS (PARTITION BY pu_borough, year, month)"""
+
+TIP_RATE_BY_HOUR_SQL = f"""
+SELECT day_of_week_name, hour_of_day, taxi_type, count(*) AS card_trips, avg(tip_rate) AS avg_tip_rate
+FROM ({FACT_TRIPS_SQL}) WHERE payment_type = 1 GROUP BY ALL"""
+
+AIRPORT_TRIP_PROFILE_SQL = f"""WITH f AS ({FACT_TRIPS_SQL}),
+s AS (SELECT hour_of_day, taxi_type, avg(total_amount) AS avg_standard_total FROM f WHERE NOT is_airport_trip GROUP BY ALL),
+a AS (SELECT pu_zone, pu_borough, hour_of_day, taxi_type, count(*) AS trips, avg(total_amount) AS avg_total,
+        avg(trip_distance) AS avg_distance, avg(tip_rate) FILTER (payment_type = 1) AS avg_tip_rate
+      FROM f WHERE is_airport_trip GROUP BY ALL)
+SELECT a.*, avg_standard_total, avg_total - avg_standard_total AS airport_premium
+FROM a LEFT JOIN s ON s.taxi_type = a.taxi_type AND s.hour_of_day IS NOT DISTINCT FROM a.hour_of_day"""

@@ -13,7 +13,7 @@ NAMES = [
     "hashed_location_trips", "fare_reconciliation_summary", "invalid_trip_breakdown",
     "duplicate_submission_report", "raw_to_fact_funnel", "vendor_scorecard", "source_file_profile",
     "zone_name_collisions", "mart_totals_consistency", "dispute_adjustment_report", "route_duration_profile",
-    "borough_masked_trips",
+    "borough_masked_trips", "cabs_on_trip_by_hour", "fleet_share_by_borough", "tip_rate_by_hour", "airport_trip_profile",
 ]
 
 
