@@ -38,7 +38,7 @@ from farebox.functions.timecols import month_text
 from farebox.operators.staging import FLEET_SPECS
 from farebox.sources.landing import landed_path, source_file_from_path
 from farebox.sources.schema_evolution import align_to_schema, evolve_schema
-from farebox.sources.warehouse import MONTH_COL, table_exists
+from farebox.sources.warehouse import MONTH_COL, balanced, table_exists
 
 LOG_DIR = "_ingest_log"
 LOG_SCHEMA = "file_name string, batch_id string, raw_schema string"
@@ -175,10 +175,9 @@ def _load_batch(spark: SparkSession, landing_root: str, fleet: str, raw_path: st
     for p in parts[1:]:
         rows = rows.unionByName(p)
 
-    pickup = FLEET_SPECS[fleet].pickup
+    rows = rows.withColumn(MONTH_COL, month_text(FLEET_SPECS[fleet].pickup))
     (
-        rows.withColumn(MONTH_COL, month_text(pickup))
-        .withColumn("_source_file", F.concat("_source_file", F.lit(suffix)))
+        balanced(rows.withColumn("_source_file", F.concat("_source_file", F.lit(suffix))), MONTH_COL, "_source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COL, "_source_file")

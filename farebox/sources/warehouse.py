@@ -25,9 +25,19 @@ def with_pickup_month(df: DataFrame, ts_col: str = "pickup_datetime") -> DataFra
     return df.withColumn(MONTH_COL, month_text(ts_col))
 
 
+def balanced(df: DataFrame, *folders: str) -> DataFrame:
+    """Rows dealt by the folders they go to, before a partitioned write.
+
+    Otherwise each task writes a file of its own into every folder it has rows for.
+    Spark joins small shares and splits large ones at run time, so the number of
+    files follows the size of the data, and a very large month is no bottleneck.
+    """
+    return df.hint("rebalance", *folders)
+
+
 def write_month_partitioned(df: DataFrame, path: str, ts_col: str = "pickup_datetime") -> None:
     """Rewrite a whole month-partitioned table."""
-    with_pickup_month(df, ts_col).write.mode("overwrite").partitionBy(MONTH_COL).parquet(path)
+    balanced(with_pickup_month(df, ts_col), MONTH_COL).write.mode("overwrite").partitionBy(MONTH_COL).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -6,6 +6,8 @@ import uuid
 
 import pytest
 
+from farebox.operators import incremental
+from farebox.operators.facts import fact_trips
 from farebox.plans import models, models_sql
 from tests.compare import assert_matches_sql
 
@@ -48,3 +50,10 @@ def test_published_fact_is_reused_and_uncommitted_builds_are_ignored(spark, sf00
     spark.range(1).write.parquet(f"{root}/build-stopped-{uuid.uuid4().hex[:8]}/pickup_month=2024-01")
     assert models._latest_complete_build(spark, root) == latest
     assert f"/{build}/" in models.fact_table(spark, sf001).inputFiles()[0]
+
+
+def test_file_count_follows_size_not_tasks(spark, sf001, tmp_path):
+    staged = models.staged_union(spark, sf001).repartition(20)
+    incremental.write_full(spark, fact_trips(staged, models.zones_dimension(spark, sf001)).repartition(20), str(tmp_path / "fct"))
+    months = list((tmp_path / "fct").glob("pickup_month=*"))
+    assert len(months) > 10 and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
