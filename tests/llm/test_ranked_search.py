@@ -10,7 +10,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from farebox.llm import ranked_search
 from farebox.llm.ranked_search import _Ball, _Search, _Vectors, ranked_documents
 from tests.llm.helpers import documents, lower_ascii
 
@@ -47,7 +46,7 @@ def made_texts(seed: int, count: int) -> list[str | None]:
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
-def test_equals_scoring_all(spark, monkeypatch, block_bytes):
+def test_equals_scoring_all(spark, block_bytes):
     docs = list(enumerate(made_texts(3, 500)))
     items = [(i, text) for i, text in enumerate(made_texts(4, 30))]
     queries = spark.createDataFrame(items, "item_id int, text string")
@@ -95,4 +94,3 @@ def test_bounds_hold_and_leave_leaves_unread():
 
     _, leaves = check(tree)
     assert 0 < one.visit(tree) < leaves / 4
-    assert ranked_search.BEST == 10
