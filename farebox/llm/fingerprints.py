@@ -9,8 +9,15 @@ and the XOR of their checksums.
 
 Subtracting one document's table from another's cancels what both contain.  A
 cell left with a single digest reveals it, as its checksum fits; taking it out of
-its other cells reveals more, until all differing digests are known.  Where the
-small table of the fingerprint cannot be emptied that way, a larger one is tried.
+its other cells reveals more, until all differing digests are known.
+
+The small table of the fingerprint holds few differences.  Where it cannot be
+emptied, a larger one is used: the digests are dealt by a hash into sections, more
+of them the more digests there are, and each section has small tables of its own.
+Work thus grows with the digests, not with their square, and a very long text is
+spread over many tasks.  A section that cannot be emptied is tried with more cells,
+and the rare one that fails again is compared digest by digest.
+
 The likeness of two documents is the share of their paragraphs, or pieces of long
 ones, that they have in common.
 
@@ -24,6 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.components import stored
 from farebox.sources.tables import read_table
 
 #: Cells in each of a fingerprint's three parts.
@@ -35,6 +43,8 @@ LONG_PARAGRAPH = 200
 PIECE_CHARS = 100
 #: Characters that decide whether a piece ends after them.
 _CUT_CHARS = 8
+#: Digests of both documents in a section of a larger table, on average.
+SECTION_DIGESTS = 6
 
 
 def _pieces(paragraph: Column) -> Column:
@@ -90,7 +100,7 @@ def lookup_table(values: str, cells: Column) -> Column:
     return F.aggregate(values, _empty(cells), lambda table, digest: _toggle(table, digest, F.lit(1), cells))
 
 
-def difference(a: Column, b: Column, most: Column, cells: Column) -> Column:
+def difference(a: Column, b: Column, cells: Column) -> Column:
     """How many digests differ between two tables, found by peeling; NULL where they cannot be told."""
     left = F.zip_with(
         a, b, lambda x, y: _cell(x["n"] - y["n"], x["digest"].bitwiseXOR(y["digest"]), x["check"].bitwiseXOR(y["check"]))
@@ -109,20 +119,23 @@ def difference(a: Column, b: Column, most: Column, cells: Column) -> Column:
         )
         return F.when(now["stuck"], now).otherwise(F.get(taken, F.lit(0)))
 
-    end = F.aggregate(F.sequence(F.lit(0), most), state(left, F.lit(0), F.lit(False)), peel)
+    # Each digest found empties a cell for good, so there are no more of them than cells.
+    end = F.aggregate(F.sequence(F.lit(1), cells * _PARTS), state(left, F.lit(0), F.lit(False)), peel)
     whole = F.transform(F.array(end), lambda e: F.when(~F.exists(e["table"], lambda c: (c["n"] != 0) | (c["digest"] != 0)), e["found"]))
     return F.get(whole, F.lit(0))
 
 
-def likeness(a: str, b: str, table_a: str, table_b: str) -> Column:
-    """Common share of two arrays of digests, from their tables and larger ones where those fail."""
-    total = F.size(a) + F.size(b)
-    tries = [difference(F.col(table_a), F.col(table_b), total, F.lit(PART_CELLS))]
-    for factor in (1, 4, 16):
-        cells = F.greatest(total, F.lit(PART_CELLS)) * factor
-        tries.append(difference(lookup_table(a, cells), lookup_table(b, cells), total, cells))
-    found = F.transform(F.array(F.coalesce(*tries)), lambda n: F.when(total == 0, 1.0).otherwise((total - n) / (total + n)))
-    return F.get(found, F.lit(0))
+def sectioned_differences(pairs: DataFrame) -> DataFrame:
+    """``(pair, differing)`` from ``(pair, a, b)``: how many digests differ between two arrays, by larger tables."""
+    sections = F.ceil((F.size("a") + F.size("b")) / SECTION_DIGESTS)
+    signed = lambda values, first: F.transform(values, lambda x: F.struct(x.alias("digest"), F.lit(first).alias("first")))
+    dealt = pairs.select("pair", sections.alias("sections"), F.explode(F.concat(signed("a", True), signed("b", False))).alias("one"))
+    dealt = dealt.select("pair", F.pmod(F.xxhash64("one.digest", F.lit(_PARTS)), "sections").alias("section"), "one.*")
+    side = lambda first: F.collect_list(F.when(F.col("first") == first, F.col("digest")))
+    split = dealt.groupBy("pair", "section").agg(side(True).alias("a"), side(False).alias("b"))
+    tries = [difference(lookup_table("a", F.lit(n)), lookup_table("b", F.lit(n)), F.lit(n)) for n in (PART_CELLS, 8 * PART_CELLS)]
+    exact = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
+    return split.select("pair", F.coalesce(*tries, exact).alias("n")).groupBy("pair").agg(F.sum("n").alias("differing"))
 
 
 def table_text(table: str) -> Column:
@@ -132,7 +145,7 @@ def table_text(table: str) -> Column:
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """``doc_id, text`` and the following document's text as ``next_text``; the first follows the last.
+    """``doc_id, text, next_text`` and the digests ``own`` and ``following`` of both; the first follows the last.
 
     Ids are dealt into ranges; the first document of each range is also sent to
     the end of the range before it.
@@ -152,25 +165,53 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         ghost = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("key")]
     places = F.filter(F.array(F.struct(F.col("part"), F.lit(False).alias("ghost")), F.struct(ghost.alias("part"), F.lit(True).alias("ghost"))),
                       lambda x: x["part"].isNotNull())
-    placed = docs.select("doc_id", "text", "key", F.explode(places).alias("place"))
+    placed = docs.select("doc_id", "text", "key", digests("text").alias("own"), F.explode(places).alias("place"))
     order = Window.partitionBy("place.part").orderBy("place.ghost", "key", F.xxhash64("text"))
-    return placed.withColumn("next_text", F.lead("text").over(order)).where("NOT place.ghost").select("doc_id", "text", "next_text")
+    following = {"next_text": F.lead("text").over(order), "following": F.lead("own").over(order)}
+    return placed.withColumns(following).where("NOT place.ghost").select("doc_id", "text", "next_text", "own", "following")
 
 
 def compare_versions(documents: DataFrame) -> DataFrame:
-    """Fingerprints of each ``text`` and its ``edited`` version, and the likeness to that and to ``next_text``."""
+    """Fingerprints of each ``text`` and its ``edited`` version, and the likeness to that and to the next document."""
     small = F.lit(PART_CELLS)
-    names = {"text": "own", "edited": "other", "next_text": "following"}
-    found = documents.withColumns({name: digests(text) for text, name in names.items()})
-    found = found.withColumns({f"{name}_table": lookup_table(name, small) for name in names.values()})
-    return found.select(
+    found = documents.withColumn("other", digests("edited"))
+    found = found.withColumns({f"{name}_table": lookup_table(name, small) for name in ("own", "other", "following")})
+    # Stored, so that rows keep their numbers.
+    found = stored(
+        found.select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            F.char_length("text").cast("long").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            table_text("own_table").alias("fingerprint"),
+            table_text("other_table").alias("edited_fingerprint"),
+            "own",
+            "other",
+            "following",
+            difference(F.col("own_table"), F.col("other_table"), small).alias("from_edited"),
+            difference(F.col("own_table"), F.col("following_table"), small).alias("from_next"),
+        ),
+        "fingerprints",
+    )
+    pair = lambda other, known: F.when(F.col(known).isNull(), F.struct(F.lit(known).alias("name"), F.col(other).alias("b")))
+    open_pairs = F.explode(F.array_compact(F.array(pair("other", "from_edited"), pair("following", "from_next"))))
+    pairs = found.select("row", F.col("own").alias("a"), open_pairs.alias("other"))
+    larger = sectioned_differences(pairs.select(F.struct("row", "other.name").alias("pair"), "a", "other.b"))
+    named = lambda name: F.max(F.when(F.col("pair.name") == name, F.col("differing"))).alias(f"larger_{name}")
+    larger = larger.groupBy(F.col("pair.row").alias("row")).agg(named("from_edited"), named("from_next"))
+
+    def likeness(other: str, name: str) -> Column:
+        total, differing = F.size("own") + F.size(other), F.coalesce(name, f"larger_{name}")
+        return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))
+
+    return found.join(larger, "row", "left").select(
         "doc_id",
-        F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        table_text("own_table").alias("fingerprint"),
-        table_text("other_table").alias("edited_fingerprint"),
-        likeness("own", "other", "own_table", "other_table").alias("near_edited"),
-        likeness("own", "following", "own_table", "following_table").alias("near_next"),
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        likeness("other", "from_edited").alias("near_edited"),
+        likeness("following", "from_next").alias("near_next"),
     )
 
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from farebox.llm.fingerprints import document_versions
+from farebox.llm.fingerprints import document_versions, sectioned_differences
 from farebox.sources.tables import new_workspace
 from tests.llm.helpers import documents
 
@@ -51,6 +51,23 @@ def test_edits_of_a_text_without_line_breaks_stay_local(spark):
         assert 0.4 < row.near_edited < 0.8 and row.near_next == 0
 
 
+def test_a_very_long_text_is_compared_whole(spark):
+    rng = random.Random(6)
+    text = "".join(rng.choice("abcdefghij klmnop") for _ in range(1_000_000))
+    folder = new_workspace(spark, "test-versions")
+    documents(spark, [text, text[:500_000] + "!" + text[500_000:]]).write.parquet(f"{folder}/documents.parquet")
+    for row in document_versions(spark, folder).collect():
+        assert row.near_next > 0.999 and 0.4 < row.near_edited < 0.8
+
+
+def test_larger_tables_count_as_sets_do(spark):
+    rng = random.Random(7)
+    sets = [rng.sample(range(1, 4000), rng.choice([0, 1, 5, 60, 900])) for _ in range(80)]
+    pairs = list(zip(range(40), sets, sets[40:])) + [(40, [1, 2], [1, 2])]
+    found = sectioned_differences(spark.createDataFrame(pairs, "pair long, a array<long>, b array<long>"))
+    assert {r.pair: r.differing for r in found.collect()} == {k: len(set(a) ^ set(b)) for k, a, b in pairs if a or b}
+
+
 def test_odd_rows(spark):
     for pairs in ([], [(1, "only\none")], [(1, "a"), (1, "a"), (1, "b"), (None, None), (None, "c")]):
         folder = new_workspace(spark, "test-versions")
