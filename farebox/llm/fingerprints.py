@@ -1,9 +1,10 @@
 """Fingerprints that tell versions of a document apart: invertible Bloom lookup tables.
 
 Built from DataFrame functions only.  A document is the set of digests of its
-paragraphs, the texts between line breaks.  Long paragraphs are cut further where
-the hash of the characters before a place meets a condition, so that an edit
-changes only the digests near it, in any script.  Each digest goes into one cell in
+paragraphs, the texts between line breaks.  Long paragraphs are cut further after
+words whose hash meets a condition, and what is still long, as in scripts without
+blanks, where the hash of the characters before a place does.  An edit thus changes
+only the digests near it.  Each digest goes into one cell in
 each of three parts of a table; a cell holds the number of its digests, their XOR
 and the XOR of their checksums.
 
@@ -41,14 +42,27 @@ _PARTS = 3
 LONG_PARAGRAPH = 200
 #: Characters in a piece, on average.
 PIECE_CHARS = 100
+#: One word in so many ends a piece.
+PIECE_WORDS = 16
+#: Pieces of more characters are cut between any two characters.
+LONG_PIECE = 1000
 #: Characters that decide whether a piece ends after them.
 _CUT_CHARS = 8
 #: Digests of both documents in a section of a larger table, on average.
-SECTION_DIGESTS = 6
+SECTION_DIGESTS = 3
+#: Cells in each part of a section's table, at first and where that fails.
+SECTION_CELLS = (4, 16)
+
+
+def _word_pieces(paragraph: Column) -> Column:
+    """A paragraph's pieces, each but the last ending with a word that the hash picks."""
+    ends = lambda word: F.pmod(F.xxhash64(word), F.lit(PIECE_WORDS)) == 0
+    marked = F.transform(F.split(paragraph, " "), lambda word: F.when(ends(word), F.concat(word, F.lit("\n"))).otherwise(word))
+    return F.split(F.array_join(marked, " "), "\n")
 
 
 def _pieces(paragraph: Column) -> Column:
-    """Digests of a long paragraph's pieces."""
+    """Digests of the pieces of a long text without fitting words."""
     length = F.char_length(paragraph)
     # Four bytes a character, so that any place is reached at once.
     part = lambda text, start, end: F.xxhash64(F.substring(text, start * 4 + 1, (end - start) * 4))
@@ -66,8 +80,10 @@ def _pieces(paragraph: Column) -> Column:
 def digests(text: str) -> Column:
     """Distinct digests of a text's paragraphs and of the pieces of long ones."""
     paragraphs = F.filter(F.split(text, "\n"), lambda x: x != "")
-    own = lambda x: F.when(F.char_length(x) > LONG_PARAGRAPH, _pieces(x)).otherwise(F.array(F.xxhash64(x)))
-    return F.array_distinct(F.flatten(F.transform(paragraphs, own)))
+    words = lambda x: F.when(F.char_length(x) > LONG_PARAGRAPH, _word_pieces(x)).otherwise(F.array(x))
+    pieces = F.filter(F.flatten(F.transform(paragraphs, words)), lambda x: x != "")
+    own = lambda x: F.when(F.char_length(x) > LONG_PIECE, _pieces(x)).otherwise(F.array(F.xxhash64(x)))
+    return F.array_distinct(F.flatten(F.transform(pieces, own)))
 
 
 def _check(digest: Column) -> Column:
@@ -133,7 +149,7 @@ def sectioned_differences(pairs: DataFrame) -> DataFrame:
     dealt = dealt.select("pair", F.pmod(F.xxhash64("one.digest", F.lit(_PARTS)), "sections").alias("section"), "one.*")
     side = lambda first: F.collect_list(F.when(F.col("first") == first, F.col("digest")))
     split = dealt.groupBy("pair", "section").agg(side(True).alias("a"), side(False).alias("b"))
-    tries = [difference(lookup_table("a", F.lit(n)), lookup_table("b", F.lit(n)), F.lit(n)) for n in (PART_CELLS, 8 * PART_CELLS)]
+    tries = [difference(lookup_table("a", F.lit(n)), lookup_table("b", F.lit(n)), F.lit(n)) for n in SECTION_CELLS]
     exact = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
     return split.select("pair", F.coalesce(*tries, exact).alias("n")).groupBy("pair").agg(F.sum("n").alias("differing"))
 
