@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -103,3 +104,17 @@ def test_files_of_no_documents(spark):
     folder = new_workspace(spark, "test-token-files")
     write_token_files(documents(spark, []), folder, tokenizer_path("word_bpe_49k.json"))
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_long_batches_take_little_memory():
+    texts = pa.array(["some words of a long batch, and more of them. " * 200] * 900)
+    path = tokenizer_path("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        tokenizer = file.read()
+    next(encoded_slices(texts, tokenizer))  # the tables that a worker keeps
+    tracemalloc.start()
+    try:
+        assert sum(to - at for at, to, _, _ in encoded_slices(texts, tokenizer)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 25 << 20
+    finally:
+        tracemalloc.stop()
