@@ -42,7 +42,7 @@ def release_marts(spark: SparkSession, landing_root: str, files: dict[str, list[
         "quarantine": release.write("quarantine", checked.where(faulty)),
         "dim_zones": zones,
         "dim_time": release.write("dim_time", dimensions.dim_time(sound)),
-        "fct_trips": release.write("fct_trips", facts.fact_trips(sound, zones), by_month=True),
+        "fct_trips": release.write("fct_trips", facts.fact_trips(sound, zones, by_month=True), by_month=True),
     }
     fact = written["fct_trips"]
     failed = quality.failed_checks(quality.quality_report(spark, None, None, fact, zones))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from farebox.operators import incremental, marts
+from farebox.operators.staging import with_derived
 from farebox.plans import checks, models
 from farebox.session import prepare_session
 
@@ -32,6 +35,22 @@ def test_fact_plan_pushes_filters_broadcasts_zones_and_limits_before_shuffle(spa
         assert python_node not in text
 
 
+def test_fact_is_shuffled_without_columns_that_follow_from_others(spark, sf001):
+    text = plan_text(models.fact_plan(spark, sf001, by_month=True))
+    shuffled = [part for part in text.split("\n\n") if re.match(r"\n?\(\d+\) Exchange", part)]
+    assert len(shuffled) == 2
+    for part in shuffled:
+        assert "total_amount" in part
+        for name in ("payment_type_desc", "reconciliation_status", "calculated_total", "trip_id", "pu_zone", "time_slot"):
+            assert name not in part
+
+
+def test_derived_columns_are_those_of_staging(spark, odd_dir):
+    staged = models.staged_union(spark, odd_dir)
+    again = with_derived(staged).select(*staged.columns)
+    assert staged.exceptAll(again).count() == 0 and again.exceptAll(staged).count() == 0
+
+
 def test_mart_aggregates_partially_before_shuffle(spark, sf001):
     text = plan_text(marts.mart_zone_demand(models.fact_plan(spark, sf001)))
     assert "partial_count" in text and "partial_sum" in text
