@@ -16,7 +16,7 @@ from farebox.functions.fares import RECONCILED, reporting_gap
 from farebox.functions.keys import TRIP_KEY
 from farebox.operators.facts import filter_revenue_trips, trip_key_partition
 from farebox.operators.quality import EXEMPT_VENDORS
-from farebox.operators.staging import STAGED_NAMES
+from farebox.operators.staging import DERIVED_STAGED, STAGED_NAMES
 
 FILE_MONTH_PATTERN = r"(\d{4}-\d{2})"
 
@@ -69,15 +69,14 @@ def invalid_trip_breakdown(staged: DataFrame) -> DataFrame:
     )
 
 
-def _key_copies(candidates: DataFrame, extra_keys=()) -> DataFrame:
+def _key_copies(candidates: DataFrame) -> DataFrame:
     """Per trip key: copies and distinct full rows among them.
 
-    Full rows compare every staged column, NULL equal to NULL.
+    Full rows compare every staged column, NULL equal to NULL.  Columns that follow
+    from others are equal where those are, so they are left out.
     """
-    keyed = candidates.select(*STAGED_NAMES, *[c.alias(f"_k{i}") for i, c in enumerate(trip_key_partition())])
-    kcols = [f"_k{i}" for i in range(len(TRIP_KEY))]
-    full = keyed.groupBy(*kcols, *STAGED_NAMES).agg(F.count(F.lit(1)).alias("_n"))
-    return full.groupBy(*kcols, "taxi_type", "vendor_id", *extra_keys).agg(
+    full = candidates.groupBy(*[n for n in STAGED_NAMES if n not in DERIVED_STAGED]).agg(F.count(F.lit(1)).alias("_n"))
+    return full.groupBy(*[c.alias(name) for c, name in zip(trip_key_partition(), TRIP_KEY)]).agg(
         F.sum("_n").alias("copies"),
         F.count(F.lit(1)).alias("full_rows"),
     )

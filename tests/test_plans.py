@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from farebox.operators import incremental, marts
+from farebox.operators import audits, incremental, marts
 from farebox.operators.staging import with_derived
 from farebox.plans import checks, models
 from farebox.session import prepare_session
@@ -45,6 +45,12 @@ def test_fact_is_shuffled_without_columns_that_follow_from_others(spark, sf001):
             assert name not in part
 
 
+def test_duplicates_are_counted_without_columns_that_follow_from_others(spark, sf001):
+    text = plan_text(audits.duplicate_submission_report(models.staged_union(spark, sf001)))
+    shuffled = [part for part in text.split("\n\n") if re.match(r"\n?\(\d+\) Exchange", part)]
+    assert shuffled and not any("payment_type_desc" in part or "calculated_total" in part for part in shuffled)
+
+
 def test_derived_columns_are_those_of_staging(spark, odd_dir):
     staged = models.staged_union(spark, odd_dir)
     again = with_derived(staged).select(*staged.columns)
