@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.operators import incremental
 from farebox.operators.facts import fact_trips
@@ -57,3 +58,12 @@ def test_file_count_follows_size_not_tasks(spark, sf001, tmp_path):
     incremental.write_full(spark, fact_trips(staged, models.zones_dimension(spark, sf001)).repartition(20), str(tmp_path / "fct"))
     months = list((tmp_path / "fct").glob("pickup_month=*"))
     assert len(months) > 10 and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
+
+
+def test_dealt_rows_are_written_where_they_lie(spark, sf001, tmp_path):
+    """Each part of the rows leaves a file of its own in its months, so nothing was shuffled."""
+    fact = models.fact_table(spark, sf001)
+    incremental.write_full(spark, fact.repartition(3), str(tmp_path / "copy"), dealt=True)
+    copy = incremental.read_fact_table(spark, str(tmp_path / "copy"))
+    assert copy.drop("pickup_month").exceptAll(fact).count() == 0 and copy.count() == fact.count()
+    assert copy.where("pickup_month = '2024-06'").select(F.input_file_name()).distinct().count() == 3
