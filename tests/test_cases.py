@@ -142,6 +142,12 @@ def test_duplicates_keep_one_survivor_under_any_partitioning(spark, zones):
     assert survivors == {("yellow_tripdata_2025-01.parquet", 2)}
 
 
+def test_amounts_in_the_key_differ_from_a_billionth_on(spark, zones):
+    amounts = (0.3, 0.1 + 0.2, 0.300000001, 5000000.3, 5000000.300000001)
+    staged = yellow(spark, *[{"fare_amount": x} for x in amounts])
+    assert facts.fact_trips(staged, zones).count() == 4
+
+
 def test_same_key_in_other_fleet_is_another_trip(spark, zones):
     y = yellow(spark)
     g = y.withColumn("taxi_type", F.lit("green"))

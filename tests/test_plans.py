@@ -45,6 +45,13 @@ def test_fact_is_shuffled_without_columns_that_follow_from_others(spark, sf001):
             assert name not in part
 
 
+def test_fees_are_summed_before_trips_are_dealt_by_month(spark, sf001):
+    text = plan_text(models.fact_plan(spark, sf001, by_month=True))
+    dealt = [part for part in text.split("\n\n") if "REBALANCE_PARTITIONS_BY_COL" in part]
+    assert len(dealt) == 1 and "total_amount" in dealt[0]
+    assert not any(fee in dealt[0] for fee in ("extra", "mta_tax", "tolls_amount", "cbd_congestion_fee"))
+
+
 def test_duplicates_are_counted_without_columns_that_follow_from_others(spark, sf001):
     text = plan_text(audits.duplicate_submission_report(models.staged_union(spark, sf001)))
     shuffled = [part for part in text.split("\n\n") if re.match(r"\n?\(\d+\) Exchange", part)]
