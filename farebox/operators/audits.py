@@ -140,15 +140,19 @@ def raw_to_fact_funnel(staged: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def vendor_scorecard(staged: DataFrame, fact: DataFrame, exempt=EXEMPT_VENDORS) -> DataFrame:
-    """Per fleet and vendor: quality shares, duplicates removed and fact revenue."""
+    """Per fleet and vendor: quality shares, duplicates removed and fact revenue.
+
+    ``fact`` is the full build over ``staged``.  It holds one row per trip key, and the
+    key includes fleet and vendor, so candidates without a row there are the duplicates
+    that dedup removed; trips need not be shuffled again to count them.
+    """
     keys = ["taxi_type", "vendor_id"]
+    candidate = ~F.col("is_invalid_trip") & F.col("payment_type").isin(*REVENUE_PAYMENT_TYPES)
     base = staged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.count_if(F.col("is_invalid_trip")).alias("_invalid"),
         F.count_if(F.col("reconciliation_status") != RECONCILED).alias("_unreconciled"),
-    )
-    dups = _key_copies(filter_revenue_trips(staged)).groupBy(*keys).agg(
-        (F.sum("copies") - F.count(F.lit(1))).alias("_dups")
+        F.count_if(candidate).alias("_candidates"),
     )
     facts = fact.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_fact_trips"), F.sum("total_amount").alias("_fact_revenue")
@@ -159,14 +163,14 @@ def vendor_scorecard(staged: DataFrame, fact: DataFrame, exempt=EXEMPT_VENDORS)
             a["*"], *[b[c] for c in b.columns if c not in keys]
         )
 
-    out = j(j(base, dups), facts)
+    out = j(base, facts)
     return out.select(
         "taxi_type",
         "vendor_id",
         "staged_rows",
         (F.col("_invalid") / F.col("staged_rows")).alias("invalid_share"),
         (F.col("_unreconciled") / F.col("staged_rows")).alias("unreconciled_share"),
-        F.coalesce("_dups", F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        (F.col("_candidates") - F.coalesce("_fact_trips", F.lit(0))).cast("bigint").alias("duplicate_rows"),
         F.coalesce("_fact_trips", F.lit(0)).cast("bigint").alias("fact_trips"),
         F.coalesce("_fact_revenue", F.lit(0.0)).alias("fact_revenue"),
         F.coalesce(F.col("vendor_id").isin(*exempt), F.lit(False)).alias("exempt"),

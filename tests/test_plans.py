@@ -52,6 +52,13 @@ def test_fees_are_summed_before_trips_are_dealt_by_month(spark, sf001):
     assert not any(fee in dealt[0] for fee in ("extra", "mta_tax", "tolls_amount", "cbd_congestion_fee"))
 
 
+def test_vendor_scorecard_shuffles_only_counts(spark, sf001):
+    fact = models.fact_table(spark, sf001)
+    text = plan_text(audits.vendor_scorecard(models.staged_union(spark, sf001), fact))
+    shuffled = [part for part in text.split("\n\n") if re.match(r"\n?\(\d+\) Exchange", part)]
+    assert shuffled and not any("pickup_datetime" in part for part in shuffled)
+
+
 def test_duplicates_are_counted_without_columns_that_follow_from_others(spark, sf001):
     text = plan_text(audits.duplicate_submission_report(models.staged_union(spark, sf001)))
     shuffled = [part for part in text.split("\n\n") if re.match(r"\n?\(\d+\) Exchange", part)]
