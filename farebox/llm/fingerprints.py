@@ -15,8 +15,8 @@ its other cells reveals more, until all differing digests are known.
 The small table of the fingerprint holds few differences.  Where it cannot be
 emptied, a larger one is used: the digests are dealt by a hash into sections, more
 of them the more digests there are, and each section has small tables of its own.
-Work thus grows with the digests, not with their square, and a very long text is
-spread over many tasks.  A section that cannot be emptied is tried with more cells,
+Work thus grows with the digests, not with their square.  Sections stay where their
+documents are, so only counts are shuffled.  A section that cannot be emptied is tried with more cells,
 and the rare one that fails again is compared digest by digest.
 
 The likeness of two documents is the share of their paragraphs, or pieces of long
@@ -141,14 +141,28 @@ def difference(a: Column, b: Column, cells: Column) -> Column:
     return F.get(whole, F.lit(0))
 
 
+def _sections(a: str, b: str) -> Column:
+    """Two arrays' digests, dealt by a hash into lists; each digest tells whether it is of the first array."""
+    number = F.ceil((F.size(a) + F.size(b)) / SECTION_DIGESTS)
+    section = lambda x: F.pmod(F.xxhash64(x, F.lit(_PARTS)), number).alias("section")
+    signed = lambda values, first: F.transform(values, lambda x: F.struct(section(x), x.alias("digest"), F.lit(first).alias("first")))
+    own = lambda rows, at: F.get(rows, at)["section"]
+    starts = lambda rows: F.filter(
+        F.sequence(F.lit(0), F.size(rows) - 1), lambda at: (at == 0) | (own(rows, at) != own(rows, at - 1))
+    )
+    between = lambda rows, cuts: F.zip_with(
+        cuts, F.concat(F.slice(cuts, 2, F.size(cuts)), F.array(F.size(rows))), lambda start, end: F.slice(rows, start + 1, end - start)
+    )
+    # Lists of one keep the sorted digests and the cuts from being worked out again for every use.
+    cut = lambda rows: F.get(F.transform(F.array(starts(rows)), lambda cuts: between(rows, cuts)), F.lit(0))
+    return F.get(F.transform(F.array(F.array_sort(F.concat(signed(a, True), signed(b, False)))), cut), F.lit(0))
+
+
 def sectioned_differences(pairs: DataFrame) -> DataFrame:
     """``(pair, differing)`` from ``(pair, a, b)``: how many digests differ between two arrays, by larger tables."""
-    sections = F.ceil((F.size("a") + F.size("b")) / SECTION_DIGESTS)
-    signed = lambda values, first: F.transform(values, lambda x: F.struct(x.alias("digest"), F.lit(first).alias("first")))
-    dealt = pairs.select("pair", sections.alias("sections"), F.explode(F.concat(signed("a", True), signed("b", False))).alias("one"))
-    dealt = dealt.select("pair", F.pmod(F.xxhash64("one.digest", F.lit(_PARTS)), "sections").alias("section"), "one.*")
-    side = lambda first: F.collect_list(F.when(F.col("first") == first, F.col("digest")))
-    split = dealt.groupBy("pair", "section").agg(side(True).alias("a"), side(False).alias("b"))
+    dealt = pairs.where(F.size("a") + F.size("b") > 0).select("pair", F.explode(_sections("a", "b")).alias("section"))
+    side = lambda first: F.transform(F.filter("section", lambda x: x["first"] == first), lambda x: x["digest"])
+    split = dealt.select("pair", side(True).alias("a"), side(False).alias("b"))
     tries = [difference(lookup_table("a", F.lit(n)), lookup_table("b", F.lit(n)), F.lit(n)) for n in SECTION_CELLS]
     exact = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
     return split.select("pair", F.coalesce(*tries, exact).alias("n")).groupBy("pair").agg(F.sum("n").alias("differing"))
@@ -216,8 +230,12 @@ def compare_versions(documents: DataFrame) -> DataFrame:
     named = lambda name: F.max(F.when(F.col("pair.name") == name, F.col("differing"))).alias(f"larger_{name}")
     larger = larger.groupBy(F.col("pair.row").alias("row")).agg(named("from_edited"), named("from_next"))
 
+    # Joined without the digests, of which only the numbers are still needed.
+    sizes = {f"n_{name}": F.size(name) for name in ("own", "other", "following")}
+    found = found.withColumns(sizes).drop("own", "other", "following")
+
     def likeness(other: str, name: str) -> Column:
-        total, differing = F.size("own") + F.size(other), F.coalesce(name, f"larger_{name}")
+        total, differing = F.col("n_own") + F.col(f"n_{other}"), F.coalesce(name, f"larger_{name}")
         return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))
 
     return found.join(larger, "row", "left").select(

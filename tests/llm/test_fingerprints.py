@@ -68,6 +68,13 @@ def test_larger_tables_count_as_sets_do(spark):
     assert {r.pair: r.differing for r in found.collect()} == {k: len(set(a) ^ set(b)) for k, a, b in pairs if a or b}
 
 
+def test_larger_tables_shuffle_counts_alone(spark):
+    pairs = spark.createDataFrame([(1, [1, 2, 3], [3, 4])], "pair long, a array<long>, b array<long>")
+    plan = sectioned_differences(pairs)._jdf.queryExecution().executedPlan().toString()
+    before = plan.split("Exchange")
+    assert len(before) == 2 and "partial_sum" in before[1]
+
+
 def test_odd_rows(spark):
     for pairs in ([], [(1, "only\none")], [(1, "a"), (1, "a"), (1, "b"), (None, None), (None, "c")]):
         folder = new_workspace(spark, "test-versions")
